@@ -201,7 +201,7 @@ class WordDictionary:
     def entry(self) -> DataFrame:
         return self.records.select(F.col("id_entry").alias("id"))
 
-    def _elements(self, kind: str) -> DataFrame:
+    def elements(self, kind: str) -> DataFrame:
         return self.records.select(
             "rec_no", "id_entry", f"base_{kind}", "base_pri", F.explode(kind).alias("x")
         ).select(
@@ -213,19 +213,19 @@ class WordDictionary:
         )
 
     def k_ele(self) -> DataFrame:
-        return self._elements("k").select("id", "id_entry", "id_pri", F.col("x.keb").alias("keb"))
+        return self.elements("k").select("id", "id_entry", "id_pri", F.col("x.keb").alias("keb"))
 
     def r_ele(self) -> DataFrame:
-        return self._elements("r").select("id", "id_entry", "id_pri", F.col("x.reb").alias("reb"))
+        return self.elements("r").select("id", "id_entry", "id_pri", F.col("x.reb").alias("reb"))
 
     def pri(self) -> DataFrame:
         cols = [F.col(f"x.pri.{p}").alias(p) for p in PRIORITY_PREFIXES]
-        k = self._elements("k").filter("x.has_pri").select("id_pri", "id_entry", *cols)
-        r = self._elements("r").filter("x.has_pri").select("id_pri", "id_entry", *cols)
+        k = self.elements("k").filter("x.has_pri").select("id_pri", "id_entry", *cols)
+        r = self.elements("r").filter("x.has_pri").select("id_pri", "id_entry", *cols)
         return k.unionByName(r).withColumnRenamed("id_pri", "id").select("id", "id_entry", *PRIORITY_PREFIXES)
 
     def reading_restrictions(self) -> DataFrame:
-        return self._elements("r").select(
+        return self.elements("r").select(
             F.col("id").alias("id_r_ele"),
             "id_entry",
             F.col("x.reb").alias("reb"),
@@ -247,6 +247,11 @@ class WordDictionary:
             "rec_no", "id_entry", "base_sense", F.explode("ks").alias("s")
         ).select("rec_no", "id_entry", (F.col("base_sense") + F.col("s.rank") + 1).alias("id_sense"), "s")
 
+    def gloss_entries(self) -> DataFrame:
+        """(rec_no, id_entry, content) for every gloss of every kept sense."""
+        flat = F.expr("flatten(transform(ks, s -> s.gloss))")
+        return self.records.select("rec_no", "id_entry", F.explode(flat).alias("content"))
+
     def sense(self) -> DataFrame:
         return self._senses().select(F.col("id_sense").alias("id"), "id_entry")
 
@@ -329,8 +334,8 @@ class WordDictionary:
         )
 
     def element_info_bridges(self) -> DataFrame:
-        k = self._elements("k").select("rec_no", F.lit("ke_inf").alias("tag_type"), F.col("id").alias("id_element"), F.explode("x.ke_inf").alias("raw"))
-        r = self._elements("r").select("rec_no", F.lit("re_inf").alias("tag_type"), F.col("id").alias("id_element"), F.explode("x.re_inf").alias("raw"))
+        k = self.elements("k").select("rec_no", F.lit("ke_inf").alias("tag_type"), F.col("id").alias("id_element"), F.explode("x.ke_inf").alias("raw"))
+        r = self.elements("r").select("rec_no", F.lit("re_inf").alias("tag_type"), F.col("id").alias("id_element"), F.explode("x.re_inf").alias("raw"))
         return self._resolve_tags(k.unionByName(r), ELEMENT_TAG_KINDS).select("tag_type", "id_element", "id_tag").distinct()
 
     def element_bridge(self, kind: str) -> DataFrame:
