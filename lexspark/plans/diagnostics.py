@@ -61,7 +61,7 @@ def duplicate_entry_records(word_xml: DataFrame) -> DataFrame:
     return dup.join(same, "ent_seq").select("ent_seq", "copies", "first_rec_no", "identical")
 
 
-def validate_word_records(word_xml: DataFrame, tag_dtd: DataFrame, catalog: DataFrame) -> DataFrame:
+def validate_word_records(word_xml: DataFrame, catalog: DataFrame) -> DataFrame:
     """(rec_no, problem, ent_seq) for records that would break normalization or the keys.
 
     Also returns the record text (``xml``) so that callers can set the
@@ -83,14 +83,14 @@ def validate_word_records(word_xml: DataFrame, tag_dtd: DataFrame, catalog: Data
         "rec_no", "ent_seq", "xml", F.explode(F.array(*[F.when(c, F.lit(n)) for n, c in checks.items()])).alias("problem")
     ).filter(F.col("problem").isNotNull())
 
+    def field_of(kind: str):
+        return lambda x: F.coalesce(x[kind], F.array())
+
     tag_rows = None
     s = F.coalesce(F.col("e.sense"), F.array())
     for kind in TAG_KINDS:
-        if kind in ("ke_inf", "re_inf"):
-            src = k if kind == "ke_inf" else r
-            tags = F.flatten(F.transform(src, lambda x, kind=kind: F.coalesce(x[kind], F.array())))
-        else:
-            tags = F.flatten(F.transform(s, lambda x, kind=kind: F.coalesce(x[kind], F.array())))
+        src = {"ke_inf": k, "re_inf": r}.get(kind, s)
+        tags = F.flatten(F.transform(src, field_of(kind)))
         part = recs.select("rec_no", "ent_seq", "xml", F.lit(kind).alias("type"), F.explode(tags).alias("raw"))
         tag_rows = part if tag_rows is None else tag_rows.unionByName(part)
     declared = catalog.select("type", "name").distinct()

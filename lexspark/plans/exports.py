@@ -102,9 +102,21 @@ def read_csv_table(spark: SparkSession, path: str, spec: Table) -> DataFrame:
     )
 
 
-def multiset_mismatches(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Number of rows that differ between two DataFrames, in either direction, as a multiset."""
-    return a.exceptAll(b).unionAll(b.exceptAll(a)).agg(F.count(F.lit(1)).alias("mismatches"))
+def round_trip_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: ``row_count`` of ``after`` and ``mismatches``, the rows that differ as multisets.
+
+    Both sides are tagged and grouped by all columns in one shuffle; a
+    group whose tags do not cancel holds rows found on one side only.
+    """
+    cols = before.columns
+    tagged = before.select(*cols, F.lit(1).alias("_d")).unionByName(after.select(*cols, F.lit(-1).alias("_d")))
+    groups = tagged.groupBy(*cols).agg(
+        F.sum("_d").alias("_diff"), F.sum(F.when(F.col("_d") < 0, 1).otherwise(0)).alias("_after")
+    )
+    return groups.agg(
+        F.coalesce(F.sum("_after"), F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce(F.sum(F.abs("_diff")), F.lit(0)).cast("long").alias("mismatches"),
+    )
 
 
 # ---------------------------------------------------------------------- SQL scripts

@@ -44,9 +44,15 @@ def start_enrichment(
     lateness: str = "4 days",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    file_filter: str | None = None,
 ) -> StreamingQuery:
-    """Start the streaming job reading Parquet request files under ``source``."""
+    """Start the streaming job reading Parquet request files under the folder ``source``.
+
+    ``file_filter`` is a glob on file names, for folders that hold other files too.
+    """
     reader = spark.readStream.schema(schema)
+    if file_filter:
+        reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
