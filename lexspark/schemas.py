@@ -189,7 +189,6 @@ CHARACTER_TABLES: dict[str, Table] = {
             "id STRING, stroke_count INT, freq INT, jlpt INT",
             ("id",),
             rules=(
-                Rule("id", "not_null"),
                 Rule("id", "length", *_ONE_CP),
                 Rule("stroke_count", "range", *SMALLINT),
                 Rule("freq", "range", *SMALLINT),
@@ -203,7 +202,7 @@ CHARACTER_TABLES: dict[str, Table] = {
             "id STRING, stroke_count INT",
             ("id",),
             (ForeignKey("id", "character"),),
-            (Rule("id", "not_null"), Rule("id", "length", *_ONE_CP), Rule("stroke_count", "range", *SMALLINT)),
+            (Rule("id", "length", *_ONE_CP), Rule("stroke_count", "range", *SMALLINT)),
         ),
         Table(
             CHARACTERS,

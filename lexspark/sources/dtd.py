@@ -25,9 +25,15 @@ def tag_catalog(tag_dtd: DataFrame) -> DataFrame:
         F.regexp_extract("line", _ENTITY, 2).alias("description"),
     )
     by_line = Window.orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    typed = lines.withColumn("type", F.last("section", ignorenulls=True).over(by_line))
+    typed = lines.withColumns(
+        {
+            "type": F.last("section", ignorenulls=True).over(by_line),
+            # Numbering restarts at every section comment, even if a kind is opened twice.
+            "opened_at": F.last(F.when(F.col("section").isNotNull(), F.col("line_no")), ignorenulls=True).over(by_line),
+        }
+    )
     entities = typed.filter(F.col("name").isNotNull() & F.col("type").isNotNull())
-    in_section = Window.partitionBy("type").orderBy("line_no")
+    in_section = Window.partitionBy("opened_at").orderBy("line_no")
     return entities.select(
         "type",
         F.row_number().over(in_section).cast("int").alias("id"),
