@@ -228,11 +228,13 @@ def character_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def characters_with_radicals(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.characters_with_radicals(characters(spark, folder), _requests(spark, folder))
+    return lookups.characters_with_radicals(characters(spark, folder, stage=True), _requests(spark, folder))
 
 
 def radicals_of_character(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.radicals_of_character(characters(spark, folder), lookups.request_terms(_requests(spark, folder), "character"))
+    return lookups.radicals_of_character(
+        characters(spark, folder, stage=True), lookups.request_terms(_requests(spark, folder), "character")
+    )
 
 
 def radical_member_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,10 +277,16 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cascade_delete_characters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Delete requested characters (requests whose id ends in 1) with everything that depends on them."""
+    """Delete the characters named by character requests whose request_id ends in the digit 1.
+
+    The deletion list is an input of the job (here: a marked subset of the
+    request feed); everything that depends on a listed character goes too.
+    """
     req = _requests(spark, folder)
     gone = (
-        req.filter((F.col("kind") == "character") & F.col("term").isNotNull() & (F.col("request_id") % 10 == 1))
+        req.filter(
+            (F.col("kind") == "character") & F.col("term").isNotNull() & F.col("request_id").cast("string").endswith("1")
+        )
         .select(F.col("term").alias("id"))
         .distinct()
     )
@@ -331,9 +339,17 @@ def _character_tables(spark: SparkSession, folder: str, langs: str) -> dict[str,
 
 
 def _inserts(tables: dict[str, DataFrame], specs, max_rows: int, root: str) -> DataFrame:
-    statements = {n: exports.insert_statements(df, specs[n], max_rows) for n, df in tables.items()}
-    exports.run_parallel([lambda n=n, s=s: exports.write_statements(s, f"{root}/{n}") for n, s in statements.items()])
-    return _union(list(statements.values()))
+    """Render each table's statements once (staged as Parquet), then write its script folder from them."""
+    spark = next(iter(tables.values())).sparkSession
+    staged = scratch_path(spark, "statements")
+
+    def render(n: str) -> DataFrame:
+        exports.insert_statements(tables[n], specs[n], max_rows).write.parquet(f"{staged}/{n}")
+        back = spark.read.parquet(f"{staged}/{n}")
+        exports.write_statements(back, f"{root}/{n}")
+        return back
+
+    return _union(exports.run_parallel([lambda n=n: render(n) for n in tables]))
 
 
 def export_word_inserts(spark: SparkSession, folder: str, langs: str = DEFAULT_WORD_LANGS, max_rows: int = 1, output: str | None = None) -> DataFrame:

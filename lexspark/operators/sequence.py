@@ -34,6 +34,8 @@ BUCKET = "_bucket"
 # Bucket offsets are broadcast when the plan has at most this many buckets
 # (one row of a few longs each); larger plans join by shuffle.
 BROADCAST_BUCKETS = 200_000
+# Upper bound on the number of shuffle partitions that hold the buckets.
+MAX_PARTITIONS = 100_000
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,21 @@ class BucketPlan:
     def bucket(self, key: str) -> Column:
         return F.expr(f"CAST((`{key}` - {self.low}) DIV {self.width} AS BIGINT)")
 
+    @property
+    def partitions(self) -> int:
+        """Shuffle partitions for the bucketed rows: one per bucket, capped.
+
+        The number is fixed by the plan rather than left to adaptive
+        coalescing, so expensive per-row work placed after the shuffle
+        (XML parsing) is spread over as many tasks as there are buckets.
+        """
+        return max(1, min(self.buckets, MAX_PARTITIONS))
+
+
+def cluster_by_bucket(df: DataFrame, key: str, plan: BucketPlan) -> DataFrame:
+    """Add the bucket column of ``key`` and hash-partition the rows by it (one shuffle)."""
+    return df.withColumn(BUCKET, plan.bucket(key)).repartition(plan.partitions, BUCKET)
+
 
 def plan_buckets(
     df: DataFrame,
@@ -61,7 +78,8 @@ def plan_buckets(
     if n == 0 or lo is None:
         return BucketPlan(0, 1, 1)
     if min_buckets is None:
-        min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
+        # At least one bucket per core; large inputs get one per ``rows_per_bucket`` rows.
+        min_buckets = df.sparkSession.sparkContext.defaultParallelism
     span = hi - lo + 1
     buckets = max(min_buckets, math.ceil(n / rows_per_bucket))
     buckets = max(1, min(buckets, max_buckets, span))
@@ -69,17 +87,21 @@ def plan_buckets(
     return BucketPlan(lo, width, math.ceil(span / width))
 
 
-def add_bases(df: DataFrame, key: str, counts: dict[str, Column], plan: BucketPlan) -> DataFrame:
+def add_bases(
+    df: DataFrame, key: str, counts: dict[str, Column], plan: BucketPlan, clustered: bool = False
+) -> DataFrame:
     """Add ``base_<name>`` = number of ``<name>`` items in all rows before this one by ``key``.
 
     ``counts`` maps a name to a per-row item count.  ``key`` must be unique.
     The output is hash-partitioned by the bucket column ``_bucket``, which
-    later per-record windows can reuse without another shuffle.
+    later per-record windows can reuse without another shuffle.  With
+    ``clustered=True`` the input already went through ``cluster_by_bucket``
+    (for example before an expensive parse) and is not shuffled again.
     """
     names = list(counts)
-    rows = df.withColumns({f"_n_{k}": counts[k].cast("long") for k in names}).withColumn(
-        BUCKET, plan.bucket(key)
-    ).repartition(BUCKET)
+    rows = df.withColumns({f"_n_{k}": counts[k].cast("long") for k in names})
+    if not clustered:
+        rows = cluster_by_bucket(rows, key, plan)
     totals = rows.groupBy(BUCKET).agg(*[F.sum(f"_n_{k}").alias(f"_t_{k}") for k in names])
     before_bucket = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -101,7 +123,7 @@ def dense_ids(df: DataFrame, order: list[str], plan: BucketPlan, id_col: str = "
     their bucket and offset by the running total of earlier buckets.
     """
     key = order[0]
-    rows = df.withColumn(BUCKET, plan.bucket(key)).repartition(BUCKET)
+    rows = cluster_by_bucket(df, key, plan)
     totals = rows.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_t"))
     offsets = totals.select(
         BUCKET, F.coalesce(F.sum("_t").over(Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_o")

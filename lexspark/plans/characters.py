@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import code_points
-from ..operators.sequence import BUCKET, BucketPlan, add_bases, plan_buckets
+from ..operators.sequence import BUCKET, BucketPlan, add_bases, cluster_by_bucket, plan_buckets
 from ..schemas import CHARACTER_TABLE_ORDER, CHARACTER_TABLES
 from ..session import scratch_path
 from ..sources.xml_records import parse_character_records
@@ -74,7 +74,8 @@ class CharacterDictionary:
         self.records = self._number(char_xml)
 
     def _number(self, char_xml: DataFrame) -> DataFrame:
-        parsed = parse_character_records(char_xml.select("rec_no", "xml"))
+        raw = cluster_by_bucket(char_xml.select("rec_no", "xml"), "rec_no", self.plan)
+        parsed = parse_character_records(raw)
         groups = F.flatten(
             F.transform(F.coalesce(F.col("c.reading_meaning"), F.array()), lambda rm: F.coalesce(rm["rmgroup"], F.array()))
         )
@@ -83,6 +84,7 @@ class CharacterDictionary:
         langs = F.array(*[F.lit(x) for x in self.langs])
         misc = F.get(F.col("c.misc"), 0)
         prep = parsed.select(
+            BUCKET,
             "rec_no",
             F.get(F.col("c.literal"), 0).alias("literal"),
             _first_int(misc["stroke_count"]).alias("stroke_count"),
@@ -104,7 +106,7 @@ class CharacterDictionary:
             ).alias("meaning"),
         )
         counts = {"on": F.size("on"), "kun": F.size("kun"), "meaning": F.size("meaning")}
-        return add_bases(prep, "rec_no", counts, self.plan)
+        return add_bases(prep, "rec_no", counts, self.plan, clustered=True)
 
     def materialize(self, path: str | None = None) -> "CharacterDictionary":
         """Write the numbered records once to the shared checkpoint folder and reuse them."""

@@ -9,6 +9,7 @@ hold all rows in one statement, which is meant for small tables).
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -25,7 +26,7 @@ _NULL_MARK = "\u0001NULL\u0001"
 _CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def run_parallel(tasks, workers: int = 4) -> list:
+def run_parallel(tasks, workers: int = 8) -> list:
     """Run independent Spark actions from a few driver threads (Spark schedules them concurrently)."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
         return list(pool.map(lambda t: t(), tasks))
@@ -172,20 +173,52 @@ def write_statements(statements: DataFrame, path: str) -> None:
 
 
 # ---------------------------------------------------------------------- catalog, JDBC, files
+def register_external(spark: SparkSession, database: str, name: str, path: str, mode: str = "overwrite") -> None:
+    """Point catalog table ``database.name`` at the Parquet folder ``path``.
+
+    With ``overwrite`` an earlier registration is replaced; only the catalog
+    entry is dropped, the earlier folder is left in place (readers switch to
+    the new version at once).  A managed table of the same name is never
+    dropped, since that would delete data this job did not write.
+    """
+    full = f"`{database}`.`{name}`"
+    if spark.catalog.tableExists(name, database):
+        if mode != "overwrite":
+            raise ValueError(f"table {database}.{name} already exists")
+        kind = spark.catalog.getTable(f"{database}.{name}").tableType
+        if kind == "MANAGED":
+            raise ValueError(f"table {database}.{name} is a managed table; refusing to replace it")
+        spark.sql(f"DROP TABLE {full}")
+    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+
+
+def database_location(spark: SparkSession, database: str) -> str:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    return spark.catalog.getDatabase(database).locationUri.rstrip("/")
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str, order: list[str], mode: str = "overwrite") -> DataFrame:
     """Save tables into a catalog database (created if absent), parents first, then gather statistics.
 
-    ``mode`` is ``overwrite`` (a rerun replaces the earlier load) or
-    ``errorifexists``.  Returns (table_name, row_count) read back from the
-    catalog.
+    Every load writes a new version folder per table under the database
+    location and then points the catalog table at it, so a rerun with
+    ``overwrite`` replaces what readers see and never appends.  ``mode`` is
+    ``overwrite`` or ``errorifexists``.  Returns (table_name, row_count)
+    read back from the catalog.
     """
     if mode not in ("overwrite", "errorifexists"):
         raise ValueError(f"unsupported mode {mode!r}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    root = database_location(spark, database)
+    if mode == "errorifexists":
+        present = [n for n in order if spark.catalog.tableExists(n, database)]
+        if present:
+            raise ValueError(f"tables already present in {database}: {', '.join(present)}")
+    version = uuid.uuid4().hex[:12]
     for name in order:
-        full = f"`{database}`.`{name}`"
-        tables[name].write.mode(mode).format("parquet").saveAsTable(full)
-        spark.sql(f"ANALYZE TABLE {full} COMPUTE STATISTICS")
+        path = f"{root}/{name}/v-{version}"
+        tables[name].write.mode("errorifexists").parquet(path)
+        register_external(spark, database, name, path, mode)
+        spark.sql(f"ANALYZE TABLE `{database}`.`{name}` COMPUTE STATISTICS")
     return counts_of({name: spark.table(f"`{database}`.`{name}`") for name in order})
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.broadcast import small_dimension
 from .characters import CharacterDictionary
 from .words import WordDictionary
 
@@ -171,14 +172,35 @@ def radical_sets(requests: DataFrame) -> DataFrame:
 
 
 def characters_matching_sets(cd: CharacterDictionary, sets: DataFrame) -> DataFrame:
-    """(R, id_character) for every distinct radical set R and character linked to all of R."""
+    """(R, id_character) for every distinct radical set R and character linked to all of R.
+
+    A first radical with thousands of members would make "explode the set,
+    join every radical's characters, count per character" produce a row
+    for every (set, radical, member).  Instead each set is solved from its
+    rarest radical: only that radical's characters are candidates, and a
+    candidate is kept when its own radical list holds every radical of R.
+    The result is exact; the work per set is the size of its smallest
+    member list.  The link table belongs to the character dictionary, which
+    does not grow with the request feed, so the per-character radical lists
+    and the per-radical degrees are size-checked dimensions.
+    """
+    links = cd.character_radical()
+    degree = small_dimension(links.groupBy("id_radical").agg(F.count(F.lit(1)).alias("degree")))
+    radicals_of = small_dimension(
+        links.groupBy("id_character").agg(F.collect_set("id_radical").alias("radicals"))
+    )
     distinct_sets = sets.select("R").distinct()
-    wanted = distinct_sets.select("R", F.explode("R").alias("id_radical"))
-    links = wanted.join(cd.character_radical(), "id_radical")
+    # Radicals without any character have degree 0, so a set holding one matches nothing.
+    pivots = (
+        distinct_sets.select("R", F.explode("R").alias("id_radical"))
+        .join(degree, "id_radical", "left")
+        .groupBy("R")
+        .agg(F.min_by("id_radical", F.struct(F.coalesce(F.col("degree"), F.lit(0)), F.col("id_radical"))).alias("id_radical"))
+    )
+    candidates = pivots.join(links, "id_radical").select("R", "id_character")
     return (
-        links.groupBy("R", "id_character")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") == F.size("R"))
+        candidates.join(radicals_of, "id_character")
+        .filter(F.forall("R", lambda x: F.array_contains(F.col("radicals"), x)))
         .select("R", "id_character")
     )
 

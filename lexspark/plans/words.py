@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.broadcast import small_dimension
-from ..operators.sequence import BUCKET, BucketPlan, add_bases, plan_buckets
+from ..operators.sequence import BUCKET, BucketPlan, add_bases, cluster_by_bucket, plan_buckets
 from ..schemas import ELEMENT_TAG_KINDS, SENSE_TAG_KINDS, TAG_KINDS, WORD_TABLE_ORDER, WORD_TABLES
 from ..session import scratch_path
 from ..sources.dtd import tag_catalog
@@ -132,8 +132,12 @@ class WordDictionary:
 
     # ------------------------------------------------------------------ records
     def _number(self, word_xml: DataFrame) -> DataFrame:
-        parsed = parse_word_records(word_xml.select("rec_no", "file_name", "xml"))
+        # Spread the records over the bucket partitions first, so that the parse runs in parallel
+        # and the base computation below needs no further shuffle.
+        raw = cluster_by_bucket(word_xml.select("rec_no", "file_name", "xml"), "rec_no", self.plan)
+        parsed = parse_word_records(raw)
         prep = parsed.select(
+            BUCKET,
             "rec_no",
             "file_name",
             F.get(F.col("e.ent_seq"), 0).alias("ent_seq"),
@@ -170,7 +174,7 @@ class WordDictionary:
             "xref": F.expr("aggregate(ks, 0L, (a, s) -> a + size(s.xref))"),
             "ant": F.expr("aggregate(ks, 0L, (a, s) -> a + size(s.ant))"),
         }
-        return add_bases(prep, "rec_no", counts, self.plan)
+        return add_bases(prep, "rec_no", counts, self.plan, clustered=True)
 
     def materialize(self, path: str | None = None) -> "WordDictionary":
         """Write the numbered records once (Parquet, in the shared checkpoint folder) and reuse them.

@@ -11,14 +11,19 @@ Exactly-once results:
 * repeated deliveries are dropped by ``dropDuplicatesWithinWatermark`` on
   ``request_id``, whose state lives in the checkpoint and expires once the
   watermark (event time minus the allowed lateness) has passed;
-* each micro-batch writes to its own folder ``epoch=<id>``; a batch that is
-  replayed after a failure rewrites exactly that folder, so a restart from
-  the checkpoint neither loses nor repeats rows.
+* each micro-batch writes a new folder ``epoch=<id>/attempt=<uuid>``.  A
+  batch that is replayed after a failure writes a second attempt of the
+  same epoch with the same rows; readers take exactly one attempt per epoch
+  (the smallest name), so a restart from the checkpoint neither loses nor
+  repeats rows, and nothing written earlier is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -61,7 +66,7 @@ def start_enrichment(
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         sets = radical_sets(batch)
         enriched = enrich_requests(batch, term_counts, radical_set_counts(cd, sets))
-        enriched.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+        enriched.write.mode("errorifexists").parquet(f"{output}/epoch={epoch_id}/attempt={uuid.uuid4().hex}")
 
     writer = unique.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -69,5 +74,11 @@ def start_enrichment(
 
 
 def read_results(spark: SparkSession, output: str) -> DataFrame:
-    """The result table written by the streaming job: (request_id, kind, matches)."""
-    return spark.read.parquet(output).select("request_id", "kind", "matches")
+    """The result table written by the streaming job: (request_id, kind, matches).
+
+    One attempt per epoch is read; the epoch list is tiny (one row per
+    micro-batch), so choosing the attempts is a broadcast semi join.
+    """
+    written = spark.read.parquet(output)
+    chosen = written.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    return written.join(F.broadcast(chosen), ["epoch", "attempt"], "left_semi").select("request_id", "kind", "matches")
