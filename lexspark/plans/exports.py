@@ -182,7 +182,7 @@ def register_external(spark: SparkSession, database: str, name: str, path: str,
     dropped, since that would delete data this job did not write.
     """
     full = f"`{database}`.`{name}`"
-    if spark.catalog.tableExists(name, database):
+    if spark.catalog.tableExists(f"{database}.{name}"):
         if mode != "overwrite":
             raise ValueError(f"table {database}.{name} already exists")
         kind = spark.catalog.getTable(f"{database}.{name}").tableType
@@ -210,7 +210,7 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database:
         raise ValueError(f"unsupported mode {mode!r}")
     root = database_location(spark, database)
     if mode == "errorifexists":
-        present = [n for n in order if spark.catalog.tableExists(n, database)]
+        present = [n for n in order if spark.catalog.tableExists(f"{database}.{n}")]
         if present:
             raise ValueError(f"tables already present in {database}: {', '.join(present)}")
     version = uuid.uuid4().hex[:12]
