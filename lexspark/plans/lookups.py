@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.broadcast import small_dimension
+from ..operators.skew import skew_aware_join
 from .characters import CharacterDictionary
 from .words import WordDictionary
 
@@ -247,7 +248,8 @@ def enrich_requests(requests: DataFrame, term_counts: DataFrame, set_counts: Dat
     """(request_id, kind, matches) for requests already free of repeated deliveries."""
     r = F.array_sort(F.array_distinct(F.filter(F.coalesce(F.col("radicals"), F.array().cast("array<string>")), lambda x: x.isNotNull())))
     base = requests.select("request_id", "kind", "term", r.alias("R"))
-    by_term = base.filter(F.col("kind") != "radicals").join(term_counts, ["kind", "term"], "left")
+    # One term can carry a large share of all requests: route frequent terms around the shuffle.
+    by_term = skew_aware_join(base.filter(F.col("kind") != "radicals"), term_counts, ["kind", "term"], "left")
     by_set = base.filter(F.col("kind") == "radicals").join(set_counts, "R", "left")
     return by_term.select("request_id", "kind", "matches").unionByName(
         by_set.select("request_id", "kind", "matches")
@@ -269,4 +271,6 @@ def reading_lookup_misses(wd: WordDictionary, requests: DataFrame) -> DataFrame:
         .dropDuplicates(["request_id"])
     )
     known = wd.r_ele().select(F.col("reb").alias("term")).filter(F.col("term").isNotNull()).distinct()
-    return asked.join(known, "term", "left_anti").groupBy("term").agg(F.count(F.lit(1)).alias("requests"))
+    # Count per term first (partial aggregation absorbs a very frequent term), then join distinct terms.
+    per_term = asked.groupBy("term").agg(F.count(F.lit(1)).alias("requests"))
+    return per_term.join(known, "term", "left_anti")
