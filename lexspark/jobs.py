@@ -23,6 +23,7 @@ from .schemas import (
     CHARACTER_TABLE_ORDER,
     CHARACTER_TABLES,
     CHARACTERS,
+    DENSE_ID_TABLES,
     WORD_TABLE_ORDER,
     WORD_TABLES,
     WORDS,
@@ -338,13 +339,17 @@ def _character_tables(spark: SparkSession, folder: str, langs: str) -> dict[str,
     return characters(spark, folder, langs, stage=True).tables()
 
 
-def _inserts(tables: dict[str, DataFrame], specs, max_rows: int, root: str) -> DataFrame:
-    """Render each table's statements once (staged as Parquet), then write its script folder from them."""
+def _inserts(tables: dict[str, DataFrame], specs, max_rows: int, root: str, dense: tuple[str, ...] = ()) -> DataFrame:
+    """Render each table's statements once (staged as Parquet), then write its script folder from them.
+
+    ``dense`` names the tables whose ids were just generated as 1 .. n, so
+    their key order needs no renumbering.
+    """
     spark = next(iter(tables.values())).sparkSession
     staged = scratch_path(spark, "statements")
 
     def render(n: str) -> DataFrame:
-        exports.insert_statements(tables[n], specs[n], max_rows).write.parquet(f"{staged}/{n}")
+        exports.insert_statements(tables[n], specs[n], max_rows, ids_are_dense=n in dense).write.parquet(f"{staged}/{n}")
         back = spark.read.parquet(f"{staged}/{n}")
         exports.write_statements(back, f"{root}/{n}")
         return back
@@ -353,11 +358,19 @@ def _inserts(tables: dict[str, DataFrame], specs, max_rows: int, root: str) -> D
 
 
 def export_word_inserts(spark: SparkSession, folder: str, langs: str = DEFAULT_WORD_LANGS, max_rows: int = 1, output: str | None = None) -> DataFrame:
-    return _inserts(_word_tables(spark, folder, langs), WORD_TABLES, max_rows, output or scratch_path(spark, "expression-sql"))
+    return _inserts(
+        _word_tables(spark, folder, langs), WORD_TABLES, max_rows, output or scratch_path(spark, "expression-sql"), DENSE_ID_TABLES[WORDS]
+    )
 
 
 def export_character_inserts(spark: SparkSession, folder: str, langs: str = DEFAULT_CHARACTER_LANGS, max_rows: int = 1, output: str | None = None) -> DataFrame:
-    return _inserts(_character_tables(spark, folder, langs), CHARACTER_TABLES, max_rows, output or scratch_path(spark, "kanji-sql"))
+    return _inserts(
+        _character_tables(spark, folder, langs),
+        CHARACTER_TABLES,
+        max_rows,
+        output or scratch_path(spark, "kanji-sql"),
+        DENSE_ID_TABLES[CHARACTERS],
+    )
 
 
 def _csv_export(tables, specs, root, quoted: bool) -> dict[str, DataFrame]:

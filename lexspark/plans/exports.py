@@ -129,19 +129,27 @@ def _order_key(df: DataFrame, col: str) -> Column:
     return F.coalesce(F.ascii(F.col(col)).cast("long"), F.lit(-1))
 
 
-def number_by_key(df: DataFrame, spec: Table, id_col: str = "_row") -> DataFrame:
-    """Rows numbered 1, 2, 3 ... in ascending key order (ties broken by the other columns)."""
+def number_by_key(df: DataFrame, spec: Table, id_col: str = "_row", ids_are_dense: bool = False) -> DataFrame:
+    """Rows numbered 1, 2, 3 ... in ascending key order (ties broken by the other columns).
+
+    With ``ids_are_dense`` the caller guarantees that the key is a single id
+    column holding exactly 1 .. n (as the normalize jobs generate it), so
+    the id already is the row number and no shuffle is needed.
+    """
+    if ids_are_dense:
+        return df.withColumn(id_col, F.col(spec.key[0]).cast("long"))
     order = list(spec.key) + [c for c in spec.columns if c not in spec.key]
     keyed = df.withColumn("_ok", _order_key(df, spec.key[0]))
     plan = plan_buckets(keyed, "_ok", min_buckets=4 * df.sparkSession.sparkContext.defaultParallelism)
     return dense_ids(keyed, ["_ok", *order], plan, id_col).drop("_ok")
 
 
-def insert_statements(df: DataFrame, spec: Table, max_rows: int = 1) -> DataFrame:
+def insert_statements(df: DataFrame, spec: Table, max_rows: int = 1, ids_are_dense: bool = False) -> DataFrame:
     """(table_name, batch_no, statement): rows in key order cut into INSERTs of at most ``max_rows`` tuples.
 
     ``max_rows <= 0`` puts all rows into one statement, which is gathered
-    in one task: use it for small tables only.
+    in one task: use it for small tables only.  ``ids_are_dense`` is passed on
+    to ``number_by_key``.
     """
     tuple_text = F.concat(
         F.lit("("),
@@ -149,7 +157,7 @@ def insert_statements(df: DataFrame, spec: Table, max_rows: int = 1) -> DataFram
         F.lit(")"),
     )
     prefix = f"INSERT INTO {spec.name} ({','.join(spec.columns)}) VALUES "
-    rows = number_by_key(df, spec).select("_row", tuple_text.alias("t"))
+    rows = number_by_key(df, spec, ids_are_dense=ids_are_dense).select("_row", tuple_text.alias("t"))
     if max_rows == 1:
         return rows.select(
             F.lit(spec.name).alias("table_name"),

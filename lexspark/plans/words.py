@@ -12,6 +12,8 @@ the one that computes the bases.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,6 +131,7 @@ class WordDictionary:
         self.plan = plan or plan_buckets(word_xml, "rec_no")
         self.records = self._number(word_xml)
         self._catalog: DataFrame | None = None
+        self._tag_ids_checked: DataFrame | None = None
 
     # ------------------------------------------------------------------ records
     def _number(self, word_xml: DataFrame) -> DataFrame:
@@ -288,14 +291,24 @@ class WordDictionary:
         return self._references("ant")
 
     # ------------------------------------------------------------------ tags
+    def _tag_ids(self) -> DataFrame:
+        """(tag_type, name, id_tag) of every declared tag: the first id of a name within its kind.
+
+        The tag vocabulary is fixed by the DTD (a few hundred rows); it is
+        size-checked once per dictionary and then broadcast to every join.
+        """
+        if self._tag_ids_checked is None:
+            self._tag_ids_checked = small_dimension(
+                self.catalog.filter(F.col("type").isin(*TAG_KINDS))
+                .groupBy("type", "name")
+                .agg(F.min("id").alias("id_tag"))
+                .withColumnRenamed("type", "tag_type")
+            )
+        return self._tag_ids_checked
+
     def _resolve_tags(self, rows: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
         """Look ``(rec_no, tag_type, raw)`` rows up in the catalog; an undeclared tag fails the job."""
-        cat = small_dimension(
-            self.catalog.filter(F.col("type").isin(*kinds))
-            .groupBy("type", "name")
-            .agg(F.min("id").alias("id_tag"))
-            .withColumnRenamed("type", "tag_type")
-        )
+        cat = self._tag_ids().filter(F.col("tag_type").isin(*kinds))
         named = rows.withColumn("name", tag_name(F.col("raw")))
         joined = named.join(cat, ["tag_type", "name"], "left")
         return joined.withColumn(
@@ -315,39 +328,45 @@ class WordDictionary:
             ).otherwise(F.col("id_tag")),
         )
 
-    def sense_tag_rows(self) -> DataFrame:
-        """(tag_type, id_sense, name, id_tag) for every effective sense tag, distinct."""
+    def sense_tag_rows(self, kinds: tuple[str, ...] = SENSE_TAG_KINDS) -> DataFrame:
+        """(tag_type, id_sense, name, id_tag) for every effective sense tag of the given kinds, distinct."""
         s = self._senses()
         parts = [
             s.select("rec_no", "id_sense", F.lit(t).alias("tag_type"), F.explode(f"s.eff_{t}").alias("raw"))
-            for t in SENSE_TAG_KINDS
+            for t in kinds
         ]
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        return self._resolve_tags(rows, SENSE_TAG_KINDS).select("tag_type", "id_sense", "name", "id_tag").distinct()
+        rows = reduce(DataFrame.unionByName, parts)
+        return self._resolve_tags(rows, kinds).select("tag_type", "id_sense", "name", "id_tag").distinct()
 
     def sense_tag_bridges(self) -> DataFrame:
         return self.sense_tag_rows().select("tag_type", "id_sense", "id_tag")
 
     def sense_bridge(self, kind: str) -> DataFrame:
-        return (
-            self.sense_tag_bridges()
-            .filter(F.col("tag_type") == kind)
-            .select("id_sense", F.col("id_tag").cast("int").alias(f"id_{kind}"))
-        )
+        """Bridge table ``sense_<kind>``; only that kind's tags are exploded and resolved."""
+        return self.sense_tag_rows((kind,)).select("id_sense", F.col("id_tag").cast("int").alias(f"id_{kind}"))
+
+    def element_info_rows(self, kinds: tuple[str, ...] = ELEMENT_TAG_KINDS) -> DataFrame:
+        parts = []
+        for kind in kinds:
+            elem = "k" if kind == "ke_inf" else "r"
+            parts.append(
+                self.elements(elem).select(
+                    "rec_no",
+                    F.lit(kind).alias("tag_type"),
+                    F.col("id").alias("id_element"),
+                    F.explode(f"x.{kind}").alias("raw"),
+                )
+            )
+        rows = reduce(DataFrame.unionByName, parts)
+        return self._resolve_tags(rows, kinds).select("tag_type", "id_element", "id_tag").distinct()
 
     def element_info_bridges(self) -> DataFrame:
-        k = self.elements("k").select("rec_no", F.lit("ke_inf").alias("tag_type"), F.col("id").alias("id_element"), F.explode("x.ke_inf").alias("raw"))
-        r = self.elements("r").select("rec_no", F.lit("re_inf").alias("tag_type"), F.col("id").alias("id_element"), F.explode("x.re_inf").alias("raw"))
-        return self._resolve_tags(k.unionByName(r), ELEMENT_TAG_KINDS).select("tag_type", "id_element", "id_tag").distinct()
+        return self.element_info_rows()
 
     def element_bridge(self, kind: str) -> DataFrame:
         elem = "id_k_ele" if kind == "ke_inf" else "id_r_ele"
-        return (
-            self.element_info_bridges()
-            .filter(F.col("tag_type") == kind)
-            .select(F.col("id_element").alias(elem), F.col("id_tag").cast("int").alias(f"id_{kind}"))
+        return self.element_info_rows((kind,)).select(
+            F.col("id_element").alias(elem), F.col("id_tag").cast("int").alias(f"id_{kind}")
         )
 
     # ------------------------------------------------------------------ derived views

@@ -241,6 +241,12 @@ CHARACTER_TABLES: dict[str, Table] = {
 
 CHARACTER_TABLE_ORDER = ("lang", "character", "radical", "character_radical", "on_yomi", "kun_yomi", "meaning")
 
+# Tables whose ``id`` the normalize jobs generate as a gap-free sequence 1, 2, 3 ...
+DENSE_ID_TABLES = {
+    WORDS: ("k_ele", "r_ele", "pri", "sense", "gloss", "sense_xref", "sense_ant"),
+    CHARACTERS: ("on_yomi", "kun_yomi", "meaning"),
+}
+
 
 def tables_of(schema_name: str) -> dict[str, Table]:
     return WORD_TABLES if schema_name == WORDS else CHARACTER_TABLES

@@ -111,3 +111,11 @@ def test_clustered_layout_keeps_rows(spark, scratch):
     df = gloss_df(spark)
     back = exports.write_clustered(df, ["content"], f"{scratch}/by_content")
     assert bag(back) == bag(df)
+
+
+def test_dense_ids_need_no_renumbering(spark):
+    spec = WORD_TABLES["gloss"]
+    df = gloss_df(spark).repartition(3)
+    for max_rows in (1, 4):
+        fast = rows(exports.insert_statements(df, spec, max_rows, ids_are_dense=True))
+        assert fast == rows(exports.insert_statements(df, spec, max_rows))
