@@ -10,9 +10,10 @@ any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.aggregates import concat_distinct_agg
 from ..operators.broadcast import small_dimension
 from ..operators.skew import skew_aware_join
 from .characters import CharacterDictionary
@@ -24,11 +25,6 @@ def request_terms(requests: DataFrame, kind: str) -> DataFrame:
     return requests.filter((F.col("kind") == kind) & F.col("term").isNotNull()).select("term").distinct()
 
 
-def _joined_group(values: Column) -> Column:
-    g = F.array_sort(F.array_distinct(F.filter(values, lambda v: v.isNotNull())))
-    return F.when(F.size(g) > 0, F.array_join(g, ","))
-
-
 def _senses_of(wd: WordDictionary, matches: DataFrame, with_refs: bool) -> DataFrame:
     """Kept senses of the matched entries with their gloss, tag and (optionally) reference groups."""
     cards = wd.sense_cards()
@@ -141,7 +137,7 @@ def sense_tag_names(wd: WordDictionary) -> DataFrame:
 
 # ---------------------------------------------------------------------- characters
 def _char_group(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
-    return df.groupBy(F.col(key).alias("id")).agg(_joined_group(F.collect_set(value)).alias(alias))
+    return df.groupBy(F.col(key).alias("id")).agg(concat_distinct_agg(F.col(value)).alias(alias))
 
 
 def character_cards(cd: CharacterDictionary, terms: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.aggregates import concat_filtered_agg, distinct_joined
 from ..operators.broadcast import small_dimension
 from ..operators.sequence import BUCKET, BucketPlan, add_bases, cluster_by_bucket, plan_buckets
 from ..schemas import ELEMENT_TAG_KINDS, SENSE_TAG_KINDS, TAG_KINDS, WORD_TABLE_ORDER, WORD_TABLES
@@ -382,9 +383,7 @@ class WordDictionary:
         """Per kept sense: id_sense, id_entry, and its gloss, cross-reference and antonym groups."""
         s = self._senses()
 
-        def group(arr: Column) -> Column:
-            g = F.array_sort(F.array_distinct(F.filter(arr, lambda v: v.isNotNull())))
-            return F.when(F.size(g) > 0, F.array_join(g, ","))
+        group = distinct_joined
 
         def refs(kind: str) -> Column:
             def label(text: Column) -> Column:
@@ -407,8 +406,7 @@ class WordDictionary:
         rows = self.sense_tag_rows()
         aggs = []
         for t in SENSE_TAG_KINDS:
-            g = F.array_sort(F.collect_set(F.when(F.col("tag_type") == t, F.col("name"))))
-            aggs.append(F.when(F.size(g) > 0, F.array_join(g, ",")).alias(f"{t}_group"))
+            aggs.append(concat_filtered_agg(F.col("name"), F.col("tag_type") == t).alias(f"{t}_group"))
         return rows.groupBy("id_sense").agg(*aggs)
 
     # ------------------------------------------------------------------ all tables

@@ -121,3 +121,16 @@ def test_cascade_delete_follows_foreign_keys(spark):
     assert rows(after["meaning"]) == [(2, "思", 4, "think")]
     assert rows(after["kun_yomi"]) == [(1, "思", "おも.う")]
     assert rows(after["lang"]) == rows(ts["lang"][1])
+
+
+def test_concatenating_aggregates(spark):
+    from lexspark.operators.aggregates import concat_all, concat_distinct, concat_filtered_agg
+
+    df = spark.createDataFrame(
+        [(1, "b", "x"), (1, "a", "y"), (1, "b", "x"), (2, None, "x"), (3, "𠮟", "y"), (3, "z", "y")],
+        "k INT, v STRING, t STRING",
+    )
+    assert rows(concat_distinct(df, ["k"], ["v"])) == [(1, "a,b"), (2, None), (3, "z,𠮟")]
+    assert rows(concat_all(df, ["k"], "v")) == [(1, "a,b,b"), (2, None), (3, "z,𠮟")]
+    got = rows(df.groupBy("k").agg(concat_filtered_agg(F.col("v"), F.col("t") == "x").alias("g")))
+    assert got == [(1, "b"), (2, None), (3, None)]
