@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import code_points
+from ..operators.broadcast import small_dimension
 from ..operators.sequence import BUCKET, BucketPlan, add_bases, cluster_by_bucket, plan_buckets
 from ..schemas import CHARACTER_TABLE_ORDER, CHARACTER_TABLES
 from ..session import scratch_path
@@ -139,8 +140,8 @@ class CharacterDictionary:
         return self.radical_map.select(F.col("radical").alias("id")).distinct()
 
     def radical(self) -> DataFrame:
-        # The radical list is a fixed vocabulary (a few hundred code points).
-        return self.character().join(F.broadcast(self.radical_keys()), "id", "left_semi").select("id", "stroke_count")
+        # The radical list is a fixed vocabulary (a few hundred code points), broadcast after a size check.
+        return self.character().join(small_dimension(self.radical_keys()), "id", "left_semi").select("id", "stroke_count")
 
     def member_rows(self) -> DataFrame:
         return radical_map_rows(self.radical_map)
