@@ -157,7 +157,9 @@ def judge(docs: DataFrame, references: DataFrame | None = None) -> DataFrame:
     }
     df = df.select(*(F.col(c) for c in columns if c not in added and c != "kept"), *(v.alias(k) for k, v in added.items()), noise.alias("_noise"))
     near = lambda c, limit: F.coalesce(F.col(c) <= limit + F.col("_noise"), F.lit(True))
-    return df.withColumn("kept", ~F.col("base_failed") & near("class_distance", MAX_CLASS_DISTANCE) & near("word_distance", MAX_WORD_DISTANCE)).drop("_noise")
+    # A column that isn't deterministic stays where it is: a filter on the verdict must not copy all that leads to it.
+    once = F.spark_partition_id() >= 0
+    return df.withColumn("kept", once & ~F.col("base_failed") & near("class_distance", MAX_CLASS_DISTANCE) & near("word_distance", MAX_WORD_DISTANCE)).drop("_noise")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
