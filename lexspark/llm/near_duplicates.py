@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .staging import staged, text_or_empty
+from .staging import partitions, staged, text_or_empty
 from .words import Words, mix, range_hashes, slices
 
 KEYS = 12
@@ -172,6 +172,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = staged(docs.mapInArrow(_signatures, "doc_id long, n_shingles long, set_id long, left_keys array<long>, right_keys array<long>"), "signatures")
     some = rows.filter("n_shingles > 0")
     nodes = some.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.any_value("left_keys").alias("left_keys"), F.any_value("right_keys").alias("right_keys"))
+    # Each node makes KEYS ** 2 rows next: deal the nodes out evenly first.
+    nodes = nodes.repartition(partitions(docs), "set_id")
     buckets = staged(_buckets(nodes), "buckets")
     pairs = staged(_candidates(buckets), "pairs")
     wanted = buckets.select("set_id").distinct()
