@@ -202,8 +202,10 @@ def character_meanings(spark: SparkSession, folder: str, langs: str = DEFAULT_CH
     return characters(spark, folder, langs).table("meaning")
 
 
-def radical_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return characters(spark, folder).table("radical")
+def radical_dimension(spark: SparkSession, folder: str, radicals: list[str] | None = None) -> DataFrame:
+    """The radicals with their stroke counts; ``radicals`` replaces the list taken from the radical map."""
+    inputs = read_raw(spark, folder, "char_xml"), read_raw(spark, folder, "radical_map")
+    return CharacterDictionary(*inputs, DEFAULT_CHARACTER_LANGS, radicals).table("radical")
 
 
 def character_radical_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,14 +320,9 @@ def stream_request_match_counts(
     requests = _requests(spark, folder)
     out = output or scratch_path(spark, "request-matches")
     ckpt = checkpoint or scratch_path(spark, "request-matches-checkpoint")
-    if source is None:
-        # The raw folder holds several tables; stream only the request files.
-        src, name_filter = folder, "lookup_requests*.parquet"
-    else:
-        src, name_filter = source, None
-    query = stream_requests.start_enrichment(
-        spark, src, requests.schema, cd, counts, out, ckpt, file_filter=name_filter
-    )
+    # As a glob, the path may name one file as well as a folder of part files.
+    src = source or f"{folder}/lookup_requests.parque[t]"
+    query = stream_requests.start_enrichment(spark, src, requests.schema, cd, counts, out, ckpt)
     query.awaitTermination()
     return stream_requests.read_results(spark, out)
 
@@ -452,6 +449,9 @@ LOOKUP_LAYOUT = (
     (WORDS, "r_ele", ("reb",)),
     (WORDS, "gloss", ("content",)),
     (WORDS, "k_ele", ("keb",)),
+    (WORDS, "gloss", ("id_sense",)),
+    (WORDS, "k_ele", ("id_entry",)),
+    (WORDS, "r_ele", ("id_entry",)),
     (WORDS, "sense", ("id_entry",)),
     (WORDS, "pri", ("id_entry",)),
     (WORDS, "sense_pos", ("id_sense",)),

@@ -116,6 +116,30 @@ def add_bases(
     return out.drop(*[f"_n_{k}" for k in names], *[f"_o_{k}" for k in names])
 
 
+def stage_bases(df: DataFrame, key: str, counts: dict[str, Column], plan: BucketPlan, path: str) -> DataFrame:
+    """Like ``add_bases`` for rows clustered by ``cluster_by_bucket``, computing each row of ``df`` only once.
+
+    The rows are written under ``path`` with their running counts inside the
+    bucket.  Bucket offsets come from the written counts and are added when
+    the rows are read, so an expensive ``df`` (a parse) isn't evaluated again.
+    """
+    before_row = Window.partitionBy(BUCKET).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    rows = df.withColumns({f"_n_{k}": c.cast("long") for k, c in counts.items()})
+    rows = rows.withColumns({f"base_{k}": F.coalesce(F.sum(f"_n_{k}").over(before_row), F.lit(0)) for k in counts})
+    rows.write.parquet(f"{path}/rows")
+    staged = df.sparkSession.read.parquet(f"{path}/rows")
+    totals = staged.groupBy(BUCKET).agg(*[F.sum(f"_n_{k}").alias(f"_t_{k}") for k in counts])
+    before_bucket = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    totals.select(
+        BUCKET, *[F.coalesce(F.sum(f"_t_{k}").over(before_bucket), F.lit(0)).alias(f"_o_{k}") for k in counts]
+    ).write.parquet(f"{path}/offsets")
+    offsets = df.sparkSession.read.parquet(f"{path}/offsets")
+    if plan.buckets <= BROADCAST_BUCKETS:
+        offsets = F.broadcast(offsets)
+    out = staged.join(offsets, BUCKET).withColumns({f"base_{k}": F.col(f"base_{k}") + F.col(f"_o_{k}") for k in counts})
+    return out.drop(BUCKET, *[f"_n_{k}" for k in counts], *[f"_o_{k}" for k in counts])
+
+
 def dense_ids(df: DataFrame, order: list[str], plan: BucketPlan, id_col: str = "id") -> DataFrame:
     """Number the rows of ``df`` 1, 2, 3 ... in ``order``; ``order[0]`` is the bucketed integer key.
 

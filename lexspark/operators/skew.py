@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
+
 # A key is frequent when it holds at least this share of the sampled rows.
 HOT_SHARE = 0.001
 # Bound on the number of frequent keys routed around the shuffle; by the
@@ -51,7 +53,10 @@ def skew_aware_join(big: DataFrame, unique_side: DataFrame, keys: list[str], how
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = F.broadcast(frequent_keys(big, keys))
+    # All three joins must agree on the list, so it is written down rather than sampled again.
+    path = scratch_path(big.sparkSession, "frequent-keys")
+    frequent_keys(big, keys).write.parquet(path)
+    hot = F.broadcast(big.sparkSession.read.parquet(path))
     hot_rows = big.join(hot, keys, "left_semi")
     cold_rows = big.join(hot, keys, "left_anti")
     hot_side = F.broadcast(unique_side.join(hot, keys, "left_semi"))

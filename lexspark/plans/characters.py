@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import code_points
 from ..operators.broadcast import small_dimension
-from ..operators.sequence import BUCKET, BucketPlan, add_bases, cluster_by_bucket, plan_buckets
+from ..operators.sequence import BucketPlan, cluster_by_bucket, plan_buckets, stage_bases
 from ..schemas import CHARACTER_TABLE_ORDER, CHARACTER_TABLES
 from ..session import scratch_path
 from ..sources.xml_records import parse_character_records
@@ -71,12 +71,23 @@ class CharacterDictionary:
         self.langs = parse_languages(langs, 2) if isinstance(langs, str) else list(langs)
         self.radical_map = radical_map
         self.radical_list = radicals
-        self.plan = plan or plan_buckets(char_xml, "rec_no")
-        self.records = self._number(char_xml)
-
-    def _number(self, char_xml: DataFrame) -> DataFrame:
-        raw = cluster_by_bucket(char_xml.select("rec_no", "xml"), "rec_no", self.plan)
-        parsed = parse_character_records(raw)
+        self.char_xml = char_xml
+        self._plan = plan
+        self._records: DataFrame | None = None
+
+    @property
+    def parsed(self) -> DataFrame:
+        """The parsed records without ids, for tables that have none: no shuffle, and nothing is written."""
+        return self._prepare(self.char_xml) if self._records is None else self._records
+
+    @property
+    def records(self) -> DataFrame:
+        """The numbered records, parsed and written once when they are first needed."""
+        return self.materialize()._records
+
+    def _prepare(self, char_xml: DataFrame) -> DataFrame:
+        others = [c for c in char_xml.columns if c != "xml"]
+        parsed = parse_character_records(char_xml)
         groups = F.flatten(
             F.transform(F.coalesce(F.col("c.reading_meaning"), F.array()), lambda rm: F.coalesce(rm["rmgroup"], F.array()))
         )
@@ -84,9 +95,8 @@ class CharacterDictionary:
         meanings = F.flatten(F.transform(groups, lambda g: F.coalesce(g["meaning"], F.array())))
         langs = F.array(*[F.lit(x) for x in self.langs])
         misc = F.get(F.col("c.misc"), 0)
-        prep = parsed.select(
-            BUCKET,
-            "rec_no",
+        return parsed.select(
+            *others,
             F.get(F.col("c.literal"), 0).alias("literal"),
             _first_int(misc["stroke_count"]).alias("stroke_count"),
             _first_int(misc["freq"]).alias("freq"),
@@ -106,14 +116,15 @@ class CharacterDictionary:
                 lambda m: m["id_lang"] > 0,
             ).alias("meaning"),
         )
-        counts = {"on": F.size("on"), "kun": F.size("kun"), "meaning": F.size("meaning")}
-        return add_bases(prep, "rec_no", counts, self.plan, clustered=True)
 
     def materialize(self, path: str | None = None) -> "CharacterDictionary":
-        """Write the numbered records once to the shared checkpoint folder and reuse them."""
-        path = path or scratch_path(self.spark, "character-records")
-        self.records.drop(BUCKET).write.parquet(path)
-        self.records = self.spark.read.parquet(path)
+        """Number the records and write them once to the shared checkpoint folder; later calls do nothing."""
+        if self._records is not None:
+            return self
+        plan = self._plan or plan_buckets(self.char_xml, "rec_no")
+        raw = cluster_by_bucket(self.char_xml.select("rec_no", "xml"), "rec_no", plan)
+        counts = {"on": F.size("on"), "kun": F.size("kun"), "meaning": F.size("meaning")}
+        self._records = stage_bases(self._prepare(raw), "rec_no", counts, plan, path or scratch_path(self.spark, "character-records"))
         return self
 
     # ------------------------------------------------------------------ tables
@@ -121,10 +132,10 @@ class CharacterDictionary:
         return language_dimension(self.spark, self.langs)
 
     def scan(self) -> DataFrame:
-        return self.records.select("rec_no", "literal", "n_reading", "n_meaning")
+        return self.parsed.select("rec_no", "literal", "n_reading", "n_meaning")
 
     def character_attributes(self) -> DataFrame:
-        return self.records.select(F.col("literal").alias("id"), "stroke_count", "freq", "jlpt")
+        return self.parsed.select(F.col("literal").alias("id"), "stroke_count", "freq", "jlpt")
 
     def seeds(self) -> DataFrame:
         return self.spark.createDataFrame(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators.aggregates import concat_filtered_agg, distinct_joined
 from ..operators.broadcast import small_dimension
-from ..operators.sequence import BUCKET, BucketPlan, add_bases, cluster_by_bucket, plan_buckets
+from ..operators.sequence import BucketPlan, cluster_by_bucket, plan_buckets, stage_bases
 from ..schemas import ELEMENT_TAG_KINDS, SENSE_TAG_KINDS, TAG_KINDS, WORD_TABLE_ORDER, WORD_TABLES
 from ..session import scratch_path
 from ..sources.dtd import tag_catalog
@@ -129,28 +129,33 @@ class WordDictionary:
         self.langs = parse_languages(langs, 3) if isinstance(langs, str) else list(langs)
         self.word_xml = word_xml
         self.tag_dtd = tag_dtd
-        self.plan = plan or plan_buckets(word_xml, "rec_no")
-        self.records = self._number(word_xml)
+        self._plan = plan
+        self._records: DataFrame | None = None
         self._catalog: DataFrame | None = None
         self._tag_ids_checked: DataFrame | None = None
 
     # ------------------------------------------------------------------ records
-    def _number(self, word_xml: DataFrame) -> DataFrame:
-        # Spread the records over the bucket partitions first, so that the parse runs in parallel
-        # and the base computation below needs no further shuffle.
-        raw = cluster_by_bucket(word_xml.select("rec_no", "file_name", "xml"), "rec_no", self.plan)
-        parsed = parse_word_records(raw)
-        prep = parsed.select(
-            BUCKET,
-            "rec_no",
-            "file_name",
+    @property
+    def parsed(self) -> DataFrame:
+        """The parsed records without ids, for tables that have none: no shuffle, and nothing is written."""
+        return self._prepare(self.word_xml) if self._records is None else self._records
+
+    @property
+    def records(self) -> DataFrame:
+        """The numbered records, parsed and written once when they are first needed."""
+        return self.materialize()._records
+
+    def _prepare(self, word_xml: DataFrame) -> DataFrame:
+        others = [c for c in word_xml.columns if c != "xml"]
+        prep = parse_word_records(word_xml).select(
+            *others,
             F.get(F.col("e.ent_seq"), 0).alias("ent_seq"),
             F.get(F.col("e.ent_seq"), 0).try_cast("long").alias("id_entry"),
             *[c.alias(n) for n, c in _prepare_expressions(self.langs).items()],
         )
         prep = prep.withColumn("ks", _inherit_expression()).withColumn("links", _links_expression())
         # Rank of each element among the record's elements with priority codes: spellings first.
-        prep = prep.withColumn(
+        return prep.withColumn(
             "k",
             F.transform(
                 "k",
@@ -169,6 +174,19 @@ class WordDictionary:
                 ),
             ),
         )
+
+    def materialize(self, path: str | None = None) -> "WordDictionary":
+        """Number the records and write them once (Parquet, in the shared checkpoint folder); later calls do nothing.
+
+        Cuts the lineage so that every table of a multi-table job reads the
+        staged records instead of parsing the XML again.  The records are
+        spread over the bucket partitions first, so that the parse runs in
+        parallel and numbering needs no further shuffle.
+        """
+        if self._records is not None:
+            return self
+        plan = self._plan or plan_buckets(self.word_xml, "rec_no")
+        raw = cluster_by_bucket(self.word_xml.select("rec_no", "file_name", "xml"), "rec_no", plan)
         counts = {
             "k": F.size("k"),
             "r": F.size("r"),
@@ -178,17 +196,7 @@ class WordDictionary:
             "xref": F.expr("aggregate(ks, 0L, (a, s) -> a + size(s.xref))"),
             "ant": F.expr("aggregate(ks, 0L, (a, s) -> a + size(s.ant))"),
         }
-        return add_bases(prep, "rec_no", counts, self.plan, clustered=True)
-
-    def materialize(self, path: str | None = None) -> "WordDictionary":
-        """Write the numbered records once (Parquet, in the shared checkpoint folder) and reuse them.
-
-        Cuts the lineage so that every table of a multi-table job reads the
-        staged records instead of parsing the XML again.
-        """
-        path = path or scratch_path(self.spark, "word-records")
-        self.records.drop(BUCKET).write.parquet(path)
-        self.records = self.spark.read.parquet(path)
+        self._records = stage_bases(self._prepare(raw), "rec_no", counts, plan, path or scratch_path(self.spark, "word-records"))
         return self
 
     # ------------------------------------------------------------------ dimensions
@@ -207,7 +215,7 @@ class WordDictionary:
 
     # ------------------------------------------------------------------ element tables
     def entry(self) -> DataFrame:
-        return self.records.select(F.col("id_entry").alias("id"))
+        return self.parsed.select(F.col("id_entry").alias("id"))
 
     def elements(self, kind: str) -> DataFrame:
         return self.records.select(
@@ -258,7 +266,7 @@ class WordDictionary:
     def gloss_entries(self) -> DataFrame:
         """(rec_no, id_entry, content) for every gloss of every kept sense."""
         flat = F.expr("flatten(transform(ks, s -> s.gloss))")
-        return self.records.select("rec_no", "id_entry", F.explode(flat).alias("content"))
+        return self.parsed.select("rec_no", "id_entry", F.explode(flat).alias("content"))
 
     def sense(self) -> DataFrame:
         return self._senses().select(F.col("id_sense").alias("id"), "id_entry")
@@ -377,7 +385,7 @@ class WordDictionary:
             "array_join(array_sort(flatten(transform(r, (x, i) -> CASE WHEN size(links[i]) = 0 THEN array(x.reb) "
             "ELSE transform(links[i], p -> concat(k[p].keb, ':', x.reb)) END))), ',')"
         )
-        return self.records.select("rec_no", "id_entry", labels.alias("keb_reb_group"))
+        return self.parsed.select("rec_no", "id_entry", labels.alias("keb_reb_group"))
 
     def sense_cards(self) -> DataFrame:
         """Per kept sense: id_sense, id_entry, and its gloss, cross-reference and antonym groups."""

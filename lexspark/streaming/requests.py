@@ -1,16 +1,14 @@
 """Streaming enrichment of lookup requests with dictionary match counts.
 
-Requests arrive as a stream, possibly out of order (late by up to a few
-days of ``requested_at``) and with repeated deliveries of the same
-``request_id``.  The dictionary side is static and small per request, so
+Requests arrive as a stream, in any order and with repeated deliveries of
+the same ``request_id``.  The dictionary side is static and small per request, so
 each micro-batch is enriched with ordinary batch joins (``foreachBatch``)
 against match-count tables staged once before the stream starts.
 
 Exactly-once results:
 
-* repeated deliveries are dropped by ``dropDuplicatesWithinWatermark`` on
-  ``request_id``, whose state lives in the checkpoint and expires once the
-  watermark (event time minus the allowed lateness) has passed;
+* repeated deliveries are dropped inside each micro-batch, and once more by
+  ``request_id`` when the results are read, however late they come;
 * each micro-batch writes a new folder ``epoch=<id>/attempt=<uuid>``.  A
   batch that is replayed after a failure writes a second attempt of the
   same epoch with the same rows; readers take exactly one attempt per epoch
@@ -46,29 +44,22 @@ def start_enrichment(
     term_counts: DataFrame,
     output: str,
     checkpoint: str,
-    lateness: str = "4 days",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_filter: str | None = None,
 ) -> StreamingQuery:
-    """Start the streaming job reading Parquet request files under the folder ``source``.
-
-    ``file_filter`` is a glob on file names, for folders that hold other files too.
-    """
+    """Start the streaming job reading the Parquet request files that ``source`` (a folder, or a glob of files or folders) names."""
     reader = spark.readStream.schema(schema)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
-    unique = stream.withWatermark("requested_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        sets = radical_sets(batch)
-        enriched = enrich_requests(batch, term_counts, radical_set_counts(cd, sets))
+        unique = batch.dropDuplicates(["request_id"]).persist()
+        enriched = enrich_requests(unique, term_counts, radical_set_counts(cd, radical_sets(unique)))
         enriched.write.mode("errorifexists").parquet(f"{output}/epoch={epoch_id}/attempt={uuid.uuid4().hex}")
+        unique.unpersist()
 
-    writer = unique.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -76,9 +67,9 @@ def start_enrichment(
 def read_results(spark: SparkSession, output: str) -> DataFrame:
     """The result table written by the streaming job: (request_id, kind, matches).
 
-    One attempt per epoch is read; the epoch list is tiny (one row per
-    micro-batch), so choosing the attempts is a broadcast semi join.
+    One attempt per epoch is read, and one row per request.
     """
     written = spark.read.parquet(output)
     chosen = written.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-    return written.join(F.broadcast(chosen), ["epoch", "attempt"], "left_semi").select("request_id", "kind", "matches")
+    results = written.join(chosen, ["epoch", "attempt"], "left_semi").select("request_id", "kind", "matches")
+    return results.dropDuplicates(["request_id"])

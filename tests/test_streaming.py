@@ -10,6 +10,7 @@ import shutil
 from helpers import rows
 from samples import char_frames, word_frames
 
+from lexspark import jobs
 from lexspark.plans.characters import CharacterDictionary
 from lexspark.plans.lookups import request_match_counts
 from lexspark.plans.words import WordDictionary
@@ -63,3 +64,20 @@ def test_restart_neither_loses_nor_repeats(spark, scratch):
     assert got == rows(request_match_counts(wd, cd, everything))
     assert [r[0] for r in sorted(got)] == [1, 2, 3, 4, 5, 6]
     assert sorted(got)[:4] == [(1, "reading", 1), (2, "gloss", 2), (3, "character", 1), (4, "radicals", 1)]
+
+
+def test_any_arrival_order_and_any_table_layout(spark, scratch, data_root):
+    """Newest requests first, one file per batch, and a table that is a folder: nothing is lost."""
+    folder = f"{data_root}/sf0.001"
+    source = spark.read.parquet(f"{folder}/lookup_requests.parquet")
+    for name in ("word_xml", "tag_dtd", "char_xml", "radical_map"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    source.orderBy("requested_at", ascending=False).repartitionByRange(3, source.requested_at.desc()).write.parquet(f"{scratch}/lookup_requests.parquet")
+    want = rows(jobs.request_match_counts(spark, folder))
+    assert rows(jobs.stream_request_match_counts(spark, scratch)) == want
+    assert rows(jobs.stream_request_match_counts(spark, folder)) == want
+    wd, cd = jobs.words(spark, folder, stage=True), jobs.characters(spark, folder, stage=True)
+    counts = stream.stage_match_counts(wd, cd, f"{scratch}/counts")
+    args = f"{scratch}/lookup_requests.parquet", source.schema, cd, counts, f"{scratch}/out", f"{scratch}/ckpt"
+    stream.start_enrichment(spark, *args, max_files_per_trigger=1).awaitTermination()
+    assert rows(stream.read_results(spark, f"{scratch}/out")) == want
