@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.broadcast import small_dimension
+from .staging import staged
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -86,16 +87,11 @@ def _with_histograms(df: DataFrame) -> DataFrame:
 
 def language_references(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row for each value of ``lang``: the mean shares ``_class_shares`` and ``_word_shares`` over all its texts of ``min_words`` or more."""
-    own = _with_histograms(_with_text_columns(docs.select("lang", "text"))).filter(F.size("_words") >= min_words)
-    shares = own.select(
-        "lang",
-        F.inline(
-            F.concat(
-                F.transform("_classes", lambda n, i: F.struct((-i - 1).cast("long").alias("bin"), (n / _some(F.char_length("_text"))).alias("share"))),
-                F.transform("_common", lambda b: F.struct(b["bin"].alias("bin"), (b["n"] / _some(F.size("_words"))).alias("share"))),
-            )
-        ),
-    )
+    own = _with_histograms(_with_text_columns(docs.select("lang", "text")))
+    classes = F.transform("_classes", lambda n, i: F.struct((-i - 1).cast("long").alias("bin"), (n / _some(F.char_length("_text"))).alias("share")))
+    common = F.transform("_common", lambda b: F.struct(b["bin"].alias("bin"), (b["n"] / _some(F.size("_words"))).alias("share")))
+    # The outer form, and the filter after it, keep the optimizer from computing the histograms again in a filter of its own.
+    shares = own.select("lang", F.inline_outer(F.when(F.size("_words") >= min_words, F.concat(classes, common)))).filter("bin IS NOT NULL")
     bins = shares.groupBy("lang", "bin").agg(F.sum("share").alias("share"))
     n = F.aggregate(F.filter("all", lambda b: b["bin"] < 0), F.lit(0.0), lambda a, b: a + b["share"])
     share = lambda k: F.aggregate(F.filter("all", lambda b: b["bin"] == k), F.lit(0.0), lambda a, b: a + b["share"]) / n
@@ -127,7 +123,7 @@ def judge(docs: DataFrame, references: DataFrame | None = None) -> DataFrame:
     are null and only the base rule decides.
     """
     columns = docs.columns
-    references = language_references(docs) if references is None else references
+    references = staged(language_references(docs), "language-references") if references is None else references
     lines = F.filter(F.split("_text", "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     window = lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2))
     same = lambda p, i: (p["h"] == F.get("_sorted", i - 1)["h"]) | (p["h"] == F.get("_sorted", i + 1)["h"])
