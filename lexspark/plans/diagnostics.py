@@ -71,6 +71,8 @@ def validate_word_records(word_xml: DataFrame, catalog: DataFrame) -> DataFrame:
     e = F.from_xml(protect_entities(F.col("xml")), _VALIDATION_SCHEMA, opts)
     recs = word_xml.select("rec_no", "xml", e.alias("e")).withColumn("ent_seq", F.get(F.col("e.ent_seq"), 0))
     well_formed = F.col("e._corrupt_record").isNull() & F.col("xml").rlike(r"\A\s*<entry(\s[^>]*)?>[\s\S]*</entry>\s*\z")
+    # One record is one element: a second one, or text after the first, would be lost in the parse.
+    well_formed &= (F.size(F.split("xml", r"<entry[\s>]")) == 2) & (F.size(F.split("xml", "</entry>")) == 2)
     k = F.coalesce(F.col("e.k_ele"), F.array())
     r = F.coalesce(F.col("e.r_ele"), F.array())
     checks = {

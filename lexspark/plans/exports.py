@@ -77,7 +77,11 @@ def quoted_lines(df: DataFrame, spec: Table) -> DataFrame:
 
 
 def write_csv_quoted(df: DataFrame, spec: Table, path: str, compression: str | None = None) -> None:
-    w = quoted_lines(df, spec).write.mode("errorifexists")
+    lines = quoted_lines(df, spec)
+    if df.isEmpty():
+        # No row can carry the header: it is the file's only line.
+        lines = df.sparkSession.createDataFrame([(",".join(spec.columns),)], "value string").coalesce(1)
+    w = lines.write.mode("errorifexists")
     if compression:
         w = w.option("compression", compression)
     w.text(path)

@@ -4,7 +4,9 @@ A dictionary document is one XML file: the DTD, then ``<entry>`` records
 inside a root element.  Spark's text reader decompresses by file
 extension (gzip, bzip2, ...).  Records are cut at ``</entry>`` while
 reading; a gzip file is a single split, so records are repartitioned by
-their document position before the (expensive) XML parsing.
+their document position before the (expensive) XML parsing.  Plain text and
+bzip2 files are read in several splits, which are put in order by their
+place in the file.
 """
 
 from __future__ import annotations
@@ -14,8 +16,6 @@ from pyspark.sql import functions as F
 
 from ..operators.sequence import dense_ids, plan_buckets
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row index of a partition in its low 33 bits
-
 
 def read_word_document(spark: SparkSession, path: str) -> DataFrame:
     """(position, xml): every ``<entry>`` record of the document(s) under ``path``, 1-based in document order.
@@ -27,20 +27,24 @@ def read_word_document(spark: SparkSession, path: str) -> DataFrame:
         .text(path)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("_mid"),
             "value",
         )
     )
     records = chunks.filter(F.col("value").contains("<entry>")).select(
         "file_path",
+        "block_start",
         "_mid",
-        F.concat(F.regexp_extract("value", r"(<entry>(?:(?!<entry>)[\s\S])*)\z", 1), F.lit("</entry>")).alias("xml"),
+        F.concat(F.lit("<entry>"), F.substring_index("value", "<entry>", -1), F.lit("</entry>")).alias("xml"),
     )
-    # Files are few (one per document), so ranking their paths is a small window.
-    files = records.select("file_path").distinct()
-    ranked = files.select("file_path", (F.row_number().over(Window.orderBy("file_path")) - 1).alias("_file"))
-    ordered = records.join(F.broadcast(ranked), "file_path").select(
-        ((F.col("_file") * F.lit(1 << _ROW_BITS)) + (F.col("_mid") % F.lit(1 << _ROW_BITS))).alias("_ord"), "xml"
+    # Rows of a split are numbered without gaps, so its first number and the rows of earlier splits
+    # place every record; there is one row for each split here.
+    keys = ["file_path", "block_start"]
+    splits = chunks.groupBy(*keys).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ordered = records.join(splits.select(*keys, "_first", before.alias("_before")), keys).select(
+        (F.col("_before") + F.col("_mid") - F.col("_first")).alias("_ord"), "xml"
     )
     plan = plan_buckets(ordered, "_ord")
     return dense_ids(ordered, ["_ord"], plan, "position").select("position", "xml")
