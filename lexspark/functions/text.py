@@ -60,6 +60,12 @@ def reference_label(keb: Column, reb: Column) -> Column:
     return F.when(reb.isNotNull(), F.concat(F.coalesce(keb, F.lit("")), F.lit(":"), reb)).otherwise(keb)
 
 
+def written_reference(c: Column) -> Column:
+    """The label of a reference as it stands in a record."""
+    ref = split_reference(c)
+    return reference_label(ref["keb"], ref["reb"])
+
+
 def code_points(c: Column) -> Column:
     """The code points of a string as an array of one-character strings."""
     return F.split(c, "", -1)

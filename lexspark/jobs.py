@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .operators import integrity
-from .plans import diagnostics, exports, lookups, pipeline
+from .plans import diagnostics, exports, lookups, pipeline, search
 from .plans.characters import CharacterDictionary, radical_map_rows as _radical_map_rows
 from .plans.words import WordDictionary
 from .schemas import (
@@ -148,6 +148,35 @@ def lookup_by_gloss(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.lookup_by_gloss(words(spark, folder, stage=True), lookups.request_terms(_requests(spark, folder), "gloss"))
 
 
+def search_glosses(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 entries that match the words of each requested gloss best."""
+    return search.search_glosses(words(spark, folder), lookups.request_terms(_requests(spark, folder), "gloss"))
+
+
+def entry_cross_reference_targets(spark: SparkSession, folder: str, langs: str = DEFAULT_WORD_LANGS) -> DataFrame:
+    """The entries that each see-also and antonym reference names."""
+    return search.reference_targets(words(spark, folder, langs, stage=True))
+
+
+def entry_documents(spark: SparkSession, folder: str, langs: str = DEFAULT_WORD_LANGS, output: str | None = None) -> DataFrame:
+    """One nested document per word record, also written as JSON lines."""
+    documents = words(spark, folder, langs, stage=True).entry_documents()
+    documents.write.option("ignoreNullFields", False).json(output or scratch_path(spark, "entry-documents"))
+    return documents
+
+
+def text_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The dictionary words used in the text around each request."""
+    texts = _requests(spark, folder).filter("context IS NOT NULL").select("request_id", "context").dropDuplicates(["request_id"])
+    return search.text_vocabulary(words(spark, folder), texts)
+
+
+def lookup_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per searched text, how often users chose an entry that the lookup had offered."""
+    choices = read_raw(spark, folder, "lookup_choices")
+    return search.lookup_quality(words(spark, folder, stage=True), _requests(spark, folder), choices)
+
+
 # ---------------------------------------------------------------------- word diagnostics
 def duplicate_entry_records(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.duplicate_entry_records(read_raw(spark, folder, "word_xml"))
@@ -240,6 +269,20 @@ def radicals_of_character(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def kun_reading_stems(spark: SparkSession, folder: str) -> DataFrame:
+    return search.kun_reading_stems(characters(spark, folder))
+
+
+def characters_by_reading(spark: SparkSession, folder: str) -> DataFrame:
+    """The characters that are read like each requested reading."""
+    return search.characters_by_reading(characters(spark, folder), lookups.request_terms(_requests(spark, folder), "reading"))
+
+
+def character_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The words written with each character."""
+    return search.character_words(words(spark, folder), characters(spark, folder))
+
+
 def radical_member_check(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.radical_member_check(characters(spark, folder))
 

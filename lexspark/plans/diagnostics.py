@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import code_points, tag_name
+from ..operators.broadcast import small_dimension
 from ..schemas import TAG_KINDS
 from ..sources.xml_records import XML_OPTIONS, parse_xml, protect_entities
 from .characters import SEED_CHARACTERS, CharacterDictionary
@@ -88,17 +89,16 @@ def validate_word_records(word_xml: DataFrame, catalog: DataFrame) -> DataFrame:
     def field_of(kind: str):
         return lambda x: F.coalesce(x[kind], F.array())
 
-    tag_rows = None
     s = F.coalesce(F.col("e.sense"), F.array())
-    for kind in TAG_KINDS:
-        src = {"ke_inf": k, "re_inf": r}.get(kind, s)
-        tags = F.flatten(F.transform(src, field_of(kind)))
-        part = recs.select("rec_no", "ent_seq", "xml", F.lit(kind).alias("type"), F.explode(tags).alias("raw"))
-        tag_rows = part if tag_rows is None else tag_rows.unionByName(part)
+
+    def tags_of(kind: str):
+        tags = F.flatten(F.transform({"ke_inf": k, "re_inf": r}.get(kind, s), field_of(kind)))
+        return F.transform(tags, lambda raw: F.struct(F.lit(kind).alias("type"), tag_name(raw).alias("name")))
+
+    tag_rows = recs.select("rec_no", "ent_seq", "xml", F.inline(F.concat(*[tags_of(kind) for kind in TAG_KINDS])))
     declared = catalog.select("type", "name").distinct()
     undeclared = (
-        tag_rows.withColumn("name", tag_name(F.col("raw")))
-        .join(F.broadcast(declared), ["type", "name"], "left_anti")
+        tag_rows.join(small_dimension(declared), ["type", "name"], "left_anti")
         .select("rec_no", "ent_seq", "xml", F.lit("undeclared_tag").alias("problem"))
         .dropDuplicates(["rec_no"])
     )
@@ -127,7 +127,7 @@ def tag_usage_counts(wd: WordDictionary) -> DataFrame:
 def reading_homophone_counts(wd: WordDictionary) -> DataFrame:
     """Readings held by at least two distinct entry ids, with the number of those entries."""
     return (
-        wd.r_ele()
+        wd.parsed.select("id_entry", F.explode("r.reb").alias("reb"))
         .filter(F.col("reb").isNotNull() & F.col("id_entry").isNotNull())
         .select("reb", "id_entry")
         .distinct()
@@ -148,15 +148,15 @@ def _is_cjk(c):
 
 def spelling_character_coverage(wd: WordDictionary, cd: CharacterDictionary) -> DataFrame:
     """CJK ideographs used in spellings that no character row describes, with their spelling counts."""
-    chars = wd.k_ele().select(
-        "id", F.explode(F.array_distinct(code_points(F.coalesce(F.col("keb"), F.lit(""))))).alias("character")
-    ).filter((F.col("character") != "") & _is_cjk(F.col("character")))
-    known = cd.character().select(F.col("id").alias("character")).distinct()
-    return (
-        chars.join(known, "character", "left_anti")
-        .groupBy("character")
-        .agg(F.count(F.lit(1)).alias("spellings"))
+    chars = (
+        wd.parsed.select(F.explode("k.keb").alias("keb"))
+        .select(F.explode(F.array_distinct(code_points("keb"))).alias("character"))
+        .filter((F.col("character") != "") & _is_cjk(F.col("character")))
     )
+    known = cd.character().select(F.col("id").alias("character")).distinct()
+    # Count first: a common character is then one row of the anti join.
+    per_character = chars.groupBy("character").agg(F.count(F.lit(1)).alias("spellings"))
+    return per_character.join(known, "character", "left_anti")
 
 
 def radical_member_check(cd: CharacterDictionary) -> DataFrame:

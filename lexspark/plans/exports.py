@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from ..functions.text import sql_literal
 from ..operators.sequence import dense_ids, plan_buckets
 from ..schemas import Table
+from ..session import scratch_path
 
 # Marks an unquoted empty field when reading CSV, so that NULL and "" stay apart.
 _NULL_MARK = "\u0001NULL\u0001"
@@ -107,6 +109,30 @@ def read_csv_table(spark: SparkSession, path: str, spec: Table) -> DataFrame:
     )
 
 
+def read_csv_delivery(spark: SparkSession, path: str, spec: Table, numbered: bool = False) -> DataFrame:
+    """Read a delivered CSV folder; a missing one is an empty table.
+
+    With ``numbered``, the files lack the column ``id``: rows get 1, 2, 3 ... in
+    the order of the delivery (files by name, then rows as they stand).  A file
+    is read in order by one task, so its rows have consecutive running numbers;
+    they are written down once, and each file then starts after those before it.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], spec.struct)
+    if not numbered:
+        return read_csv_table(spark, path, spec)
+    columns = StructType([f for f in spec.struct.fields if f.name != "id"])
+    staged = scratch_path(spark, f"{spec.name}-rows")
+    rows = read_csv_table(spark, path, replace(spec, ddl=columns.toDDL()))
+    rows.select("*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_row")).write.parquet(staged)
+    rows = spark.read.parquet(staged)
+    files = rows.groupBy("_file").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("_file", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return rows.join(files, "_file").select((F.col("_row") + F.col("_shift")).alias("id"), *columns.names)
+
+
 def round_trip_report(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: ``row_count`` of ``after`` and ``mismatches``, the rows that differ as multisets.
 

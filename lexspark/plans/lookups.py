@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..operators.aggregates import concat_distinct_agg
 from ..operators.broadcast import small_dimension
 from ..operators.skew import skew_aware_join
+from ..schemas import SENSE_TAG_KINDS
 from .characters import CharacterDictionary
 from .words import WordDictionary
 
@@ -25,12 +26,10 @@ def request_terms(requests: DataFrame, kind: str) -> DataFrame:
     return requests.filter((F.col("kind") == kind) & F.col("term").isNotNull()).select("term").distinct()
 
 
-def _senses_of(wd: WordDictionary, matches: DataFrame, with_refs: bool) -> DataFrame:
-    """Kept senses of the matched entries with their gloss, tag and (optionally) reference groups."""
-    cards = wd.sense_cards()
-    cols = ["id_sense", "id_entry", "gloss_group"] + (["xref_group", "ant_group"] if with_refs else [])
-    senses = matches.join(cards.select(*cols), "id_entry")
-    return senses.join(wd.sense_tag_groups(), "id_sense", "left")
+def entries_with_reading(wd: WordDictionary, terms: DataFrame) -> DataFrame:
+    """Distinct (term, id_entry) where some reading of the entry equals the term exactly."""
+    readings = wd.parsed.select("id_entry", F.explode("r.reb").alias("term"))
+    return terms.join(readings, "term").select("term", "id_entry").distinct()
 
 
 def lookup_by_reading(wd: WordDictionary, terms: DataFrame) -> DataFrame:
@@ -39,15 +38,14 @@ def lookup_by_reading(wd: WordDictionary, terms: DataFrame) -> DataFrame:
     Headword labels pair the searched reading with every spelling of the
     entry, whatever the reading's restrictions.
     """
-    readings = wd.r_ele().select(F.col("reb").alias("term"), "id_entry")
-    matches = terms.join(readings, "term").distinct()
+    matches = entries_with_reading(wd, terms)
     kebs = (
-        wd.k_ele()
+        wd.parsed.select("id_entry", F.explode("k.keb").alias("keb"))
         .join(matches.select("id_entry").distinct(), "id_entry", "left_semi")
         .groupBy("id_entry")
         .agg(F.collect_set("keb").alias("kebs"))
     )
-    rows = _senses_of(wd, matches, with_refs=True).join(kebs, "id_entry", "left")
+    rows = matches.join(wd.sense_cards(), "id_entry").join(kebs, "id_entry", "left")
     labels = F.transform(F.coalesce(F.col("kebs"), F.array().cast("array<string>")), lambda k: F.concat(k, F.lit(":"), F.col("term")))
     keb_reb = F.when(F.size(labels) > 0, F.array_join(F.array_sort(labels), ",")).otherwise(F.col("term"))
     return rows.select(
@@ -83,7 +81,7 @@ def lookup_by_gloss(wd: WordDictionary, terms: DataFrame) -> DataFrame:
     """All kept senses of every entry having a gloss equal to the term; headwords respect restrictions."""
     matches = entries_with_gloss(wd, terms)
     heads = entry_headwords(wd).join(matches.select("id_entry").distinct(), "id_entry", "left_semi")
-    rows = _senses_of(wd, matches, with_refs=False).join(heads, "id_entry", "left")
+    rows = matches.join(wd.sense_cards(), "id_entry").join(heads, "id_entry", "left")
     return rows.select(
         "term",
         F.col("id_entry").alias("entry_id"),
@@ -128,11 +126,13 @@ def entry_sense_gloss_rows(wd: WordDictionary) -> DataFrame:
 
 def sense_tag_names(wd: WordDictionary) -> DataFrame:
     """(id_sense, tag_type, name) per effective tag; a sense without any tag once with NULLs."""
-    tags = wd.sense_tag_rows().select("id_sense", "tag_type", "name")
-    untagged = wd.sense().select(F.col("id").alias("id_sense")).join(tags, "id_sense", "left_anti")
-    return tags.unionByName(
-        untagged.select("id_sense", F.lit(None).cast("string").alias("tag_type"), F.lit(None).cast("string").alias("name"))
+    tags = F.concat(
+        *[
+            F.transform(f"{t}_names", lambda name: F.struct(F.lit(t).alias("tag_type"), name.alias("name")))
+            for t in SENSE_TAG_KINDS
+        ]
     )
+    return wd.tagged_senses().select("id_sense", F.inline_outer(tags))
 
 
 # ---------------------------------------------------------------------- characters
@@ -266,7 +266,7 @@ def reading_lookup_misses(wd: WordDictionary, requests: DataFrame) -> DataFrame:
         .select("request_id", "term")
         .dropDuplicates(["request_id"])
     )
-    known = wd.r_ele().select(F.col("reb").alias("term")).filter(F.col("term").isNotNull()).distinct()
+    known = wd.parsed.select(F.explode("r.reb").alias("term")).filter(F.col("term").isNotNull()).distinct()
     # Count per term first (partial aggregation absorbs a very frequent term), then join distinct terms.
     per_term = asked.groupBy("term").agg(F.count(F.lit(1)).alias("requests"))
     return per_term.join(known, "term", "left_anti")

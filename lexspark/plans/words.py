@@ -12,19 +12,17 @@ the one that computes the bases.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.aggregates import concat_filtered_agg, distinct_joined
+from ..operators.aggregates import distinct_joined
 from ..operators.broadcast import small_dimension
 from ..operators.sequence import BucketPlan, cluster_by_bucket, plan_buckets, stage_bases
 from ..schemas import ELEMENT_TAG_KINDS, SENSE_TAG_KINDS, TAG_KINDS, WORD_TABLE_ORDER, WORD_TABLES
 from ..session import scratch_path
 from ..sources.dtd import tag_catalog
 from ..sources.xml_records import parse_word_records
-from ..functions.text import reference_label, split_reference, tag_name
+from ..functions.text import split_reference, tag_name, written_reference
 from .languages import language_dimension, parse_languages
 
 # Priority prefixes that have a column in ``pri``, in column order.
@@ -111,6 +109,27 @@ def _links_expression() -> Column:
     )
 
 
+def _distinct_tags(kind: Column, raws: Column) -> Column:
+    """Raw tags as distinct ``struct(tag_type, name)``, in order of first appearance."""
+    return F.array_distinct(F.transform(raws, lambda raw: F.struct(kind.alias("tag_type"), tag_name(raw).alias("name"))))
+
+
+def _undeclared(kind: Column, name: Column) -> Column:
+    """Fail the job, naming the tag and the record."""
+    words = F.lit("undeclared tag "), F.coalesce(name, F.lit("NULL")), F.lit(" of kind "), kind
+    return F.raise_error(F.concat(*words, F.lit(" in word record rec_no="), F.col("rec_no").cast("string")))
+
+
+def _declared_names(kind: str, raws: Column) -> Column:
+    """Distinct names of raw tags, each checked against the row's column ``declared``."""
+
+    def checked(tag: Column) -> Column:
+        known = F.array_contains("declared", F.concat_ws(":", tag["tag_type"], tag["name"]))
+        return F.when(known, tag["name"]).otherwise(_undeclared(tag["tag_type"], tag["name"]))
+
+    return F.transform(_distinct_tags(F.lit(kind), raws), checked)
+
+
 class WordDictionary:
     """The word tables of one set of records, for one list of gloss languages.
 
@@ -235,10 +254,13 @@ class WordDictionary:
         return self.elements("r").select("id", "id_entry", "id_pri", F.col("x.reb").alias("reb"))
 
     def pri(self) -> DataFrame:
-        cols = [F.col(f"x.pri.{p}").alias(p) for p in PRIORITY_PREFIXES]
-        k = self.elements("k").filter("x.has_pri").select("id_pri", "id_entry", *cols)
-        r = self.elements("r").filter("x.has_pri").select("id_pri", "id_entry", *cols)
-        return k.unionByName(r).withColumnRenamed("id_pri", "id").select("id", "id_entry", *PRIORITY_PREFIXES)
+        def ranked(kind: str) -> Column:
+            return F.transform(F.filter(kind, lambda x: x["has_pri"]), lambda x: x["pri"])
+
+        # Spellings first, then readings: the position is the element's rank among those with codes.
+        return self.records.select("id_entry", "base_pri", F.posexplode(F.concat(ranked("k"), ranked("r"))).alias("i", "p")).select(
+            (F.col("base_pri") + F.col("i") + 1).alias("id"), "id_entry", *[F.col(f"p.{x}").alias(x) for x in PRIORITY_PREFIXES]
+        )
 
     def reading_restrictions(self) -> DataFrame:
         return self.elements("r").select(
@@ -315,37 +337,23 @@ class WordDictionary:
             )
         return self._tag_ids_checked
 
+    def declared_tags(self) -> Column:
+        """The declared tags as one array of ``kind:name``, read by a scalar subquery; its size is fixed by the DTD."""
+        keys = F.collect_set(F.concat_ws(":", "type", "name"))
+        return self.catalog.filter(F.col("type").isin(*TAG_KINDS)).agg(keys).scalar()
+
     def _resolve_tags(self, rows: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-        """Look ``(rec_no, tag_type, raw)`` rows up in the catalog; an undeclared tag fails the job."""
+        """Look ``(rec_no, tag_type, name)`` rows up in the catalog; an undeclared tag fails the job."""
         cat = self._tag_ids().filter(F.col("tag_type").isin(*kinds))
-        named = rows.withColumn("name", tag_name(F.col("raw")))
-        joined = named.join(cat, ["tag_type", "name"], "left")
-        return joined.withColumn(
-            "id_tag",
-            F.when(
-                F.col("id_tag").isNull(),
-                F.raise_error(
-                    F.concat(
-                        F.lit("undeclared tag "),
-                        F.coalesce(F.col("raw"), F.lit("NULL")),
-                        F.lit(" of kind "),
-                        F.col("tag_type"),
-                        F.lit(" in word record rec_no="),
-                        F.col("rec_no").cast("string"),
-                    )
-                ),
-            ).otherwise(F.col("id_tag")),
-        )
+        joined = rows.join(cat, ["tag_type", "name"], "left")
+        failure = _undeclared(F.col("tag_type"), F.col("name"))
+        return joined.withColumn("id_tag", F.when(F.col("id_tag").isNull(), failure).otherwise(F.col("id_tag")))
 
     def sense_tag_rows(self, kinds: tuple[str, ...] = SENSE_TAG_KINDS) -> DataFrame:
         """(tag_type, id_sense, name, id_tag) for every effective sense tag of the given kinds, distinct."""
-        s = self._senses()
-        parts = [
-            s.select("rec_no", "id_sense", F.lit(t).alias("tag_type"), F.explode(f"s.eff_{t}").alias("raw"))
-            for t in kinds
-        ]
-        rows = reduce(DataFrame.unionByName, parts)
-        return self._resolve_tags(rows, kinds).select("tag_type", "id_sense", "name", "id_tag").distinct()
+        tags = F.concat(*[_distinct_tags(F.lit(t), F.col(f"s.eff_{t}")) for t in kinds])
+        rows = self._senses().select("rec_no", "id_sense", F.inline(tags))
+        return self._resolve_tags(rows, kinds).select("tag_type", "id_sense", "name", "id_tag")
 
     def sense_tag_bridges(self) -> DataFrame:
         return self.sense_tag_rows().select("tag_type", "id_sense", "id_tag")
@@ -355,19 +363,22 @@ class WordDictionary:
         return self.sense_tag_rows((kind,)).select("id_sense", F.col("id_tag").cast("int").alias(f"id_{kind}"))
 
     def element_info_rows(self, kinds: tuple[str, ...] = ELEMENT_TAG_KINDS) -> DataFrame:
-        parts = []
-        for kind in kinds:
-            elem = "k" if kind == "ke_inf" else "r"
-            parts.append(
-                self.elements(elem).select(
-                    "rec_no",
-                    F.lit(kind).alias("tag_type"),
-                    F.col("id").alias("id_element"),
-                    F.explode(f"x.{kind}").alias("raw"),
+        """(tag_type, id_element, id_tag) for every information tag of a spelling or reading, distinct."""
+
+        def tags_of(kind: str) -> Column:
+            elements = "k" if kind == "ke_inf" else "r"
+            return F.flatten(
+                F.transform(
+                    elements,
+                    lambda x: F.transform(
+                        _distinct_tags(F.lit(kind), x[kind]),
+                        lambda t: t.withField("id_element", F.col(f"base_{elements}") + x["pos"] + 1),
+                    ),
                 )
             )
-        rows = reduce(DataFrame.unionByName, parts)
-        return self._resolve_tags(rows, kinds).select("tag_type", "id_element", "id_tag").distinct()
+
+        rows = self.records.select("rec_no", F.inline(F.concat(*[tags_of(kind) for kind in kinds])))
+        return self._resolve_tags(rows, kinds).select("tag_type", "id_element", "id_tag")
 
     def element_info_bridges(self) -> DataFrame:
         return self.element_info_rows()
@@ -387,35 +398,56 @@ class WordDictionary:
         )
         return self.parsed.select("rec_no", "id_entry", labels.alias("keb_reb_group"))
 
-    def sense_cards(self) -> DataFrame:
-        """Per kept sense: id_sense, id_entry, and its gloss, cross-reference and antonym groups."""
-        s = self._senses()
+    def tagged_senses(self) -> DataFrame:
+        """Kept senses with the names of their effective tags: one array ``<kind>_names`` per tag kind."""
+        senses = self._senses().withColumn("declared", self.declared_tags())
 
-        group = distinct_joined
+        names = [_declared_names(t, F.col(f"s.eff_{t}")).alias(f"{t}_names") for t in SENSE_TAG_KINDS]
+        return senses.select("rec_no", "id_sense", "id_entry", "s", *names)
 
-        def refs(kind: str) -> Column:
-            def label(text: Column) -> Column:
-                ref = split_reference(text)
-                return reference_label(ref["keb"], ref["reb"])
+    def sense_cards(self) -> DataFrame:
+        """Per kept sense: id_sense, id_entry, and its gloss, tag, cross-reference and antonym groups."""
 
-            return group(F.transform(F.col(f"s.{kind}"), label))
+        def refs(kind: str) -> Column:
+            return distinct_joined(F.transform(F.col(f"s.{kind}"), written_reference))
 
-        return s.select(
+        return self.tagged_senses().select(
             "rec_no",
             "id_sense",
             "id_entry",
-            group(F.col("s.gloss")).alias("gloss_group"),
+            distinct_joined(F.col("s.gloss")).alias("gloss_group"),
+            *[distinct_joined(F.col(f"{t}_names")).alias(f"{t}_group") for t in SENSE_TAG_KINDS],
             refs("xref").alias("xref_group"),
             refs("ant").alias("ant_group"),
         )
 
-    def sense_tag_groups(self) -> DataFrame:
-        """Per tagged kept sense: one comma-joined sorted name list per tag kind."""
-        rows = self.sense_tag_rows()
-        aggs = []
-        for t in SENSE_TAG_KINDS:
-            aggs.append(concat_filtered_agg(F.col("name"), F.col("tag_type") == t).alias(f"{t}_group"))
-        return rows.groupBy("id_sense").agg(*aggs)
+    def entry_documents(self) -> DataFrame:
+        """One nested document per record: its spellings, its readings with their spellings, and its kept senses."""
+        declared = self.parsed.withColumn("declared", self.declared_tags())
+
+        def spellings(reading: Column) -> Column:
+            every = F.transform("k", lambda k: k["keb"])
+            named = F.filter(every, lambda keb: F.array_contains(reading["kebs"], keb))
+            return (
+                F.when(reading["scope"] == "all", every)
+                .when(reading["scope"] == "restricted", named)
+                .otherwise(F.array().cast("array<string>"))
+            )
+
+        def document(sense: Column) -> Column:
+            return F.struct(
+                sense["gloss"].alias("glosses"),
+                *[_declared_names(t, sense[f"eff_{t}"]).alias(t) for t in SENSE_TAG_KINDS],
+                *[F.transform(sense[kind], written_reference).alias(kind) for kind in ("xref", "ant")],
+            )
+
+        return declared.select(
+            "rec_no",
+            "id_entry",
+            F.transform("k", lambda k: k["keb"]).alias("spellings"),
+            F.transform("r", lambda r: F.struct(r["reb"].alias("reb"), spellings(r).alias("kebs"))).alias("readings"),
+            F.transform("ks", document).alias("senses"),
+        )
 
     # ------------------------------------------------------------------ all tables
     def table(self, name: str) -> DataFrame:
