@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a folder of raw input tables.
 
 Each function takes a SparkSession and the folder that holds the raw
-Parquet tables (``word_xml``, ``tag_dtd``, ``char_xml``, ``radical_map``,
+Parquet tables (``word_xml``, ``word_updates``, ``tag_dtd``, ``char_xml``, ``radical_map``,
 ``lookup_requests``) and returns a DataFrame.  Jobs that write files put
 them in new folders under the session's shared checkpoint folder
 (``spark.checkpoint.dir``) unless an output folder is given.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .operators import integrity
-from .plans import diagnostics, exports, lookups, pipeline, search
+from .plans import diagnostics, exports, lookups, pipeline, refresh, search
 from .plans.characters import CharacterDictionary, radical_map_rows as _radical_map_rows
 from .plans.words import WordDictionary
 from .schemas import (
@@ -119,6 +119,18 @@ def normalize_words(spark: SparkSession, folder: str, langs: str = DEFAULT_WORD_
     )
 
 
+def apply_word_updates(spark: SparkSession, folder: str, langs: str = DEFAULT_WORD_LANGS) -> DataFrame:
+    """Publish the word tables, then bring all later deliveries (``word_updates``) into them with one upsert.
+
+    Only the last record of each entry counts.  Returns the rows before,
+    added, removed and after for every table.
+    """
+    published, latest = scratch_path(spark, "expression-published"), scratch_path(spark, "word-updates")
+    pipeline.write_tables(spark, words(spark, folder, langs, stage=True).tables(), published)
+    refresh.latest_records(read_raw(spark, folder, "word_updates")).write.parquet(latest)
+    return refresh.refresh_word_tables(published, spark.read.parquet(latest), read_raw(spark, folder, "tag_dtd"), langs)[1]
+
+
 # ---------------------------------------------------------------------- word lookups
 def entry_sense_gloss_rows(spark: SparkSession, folder: str, langs: str = DEFAULT_WORD_LANGS) -> DataFrame:
     return lookups.entry_sense_gloss_rows(words(spark, folder, langs))
