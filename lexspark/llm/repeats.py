@@ -32,22 +32,21 @@ def anchors(words: np.ndarray, first: np.ndarray, span: int = SPAN, seed: int =
     grams = window_hashes(words, seed)
     if len(grams) < seeds:
         return (np.empty(0, np.int64),) * 4
-    # The lowest bits hold the place, which tells equal hashes apart.
-    least = (grams << np.uint64(6)) | (np.arange(len(grams), dtype=np.uint64) & np.uint64(63))
-    width = 1
-    while width * 2 <= seeds:
-        least = np.minimum(least[: len(least) - width], least[width:])
-        width *= 2
-    rest = seeds - width
-    least = np.minimum(least[: len(least) - rest], least[rest:])
+    # Of equal hashes the leftmost counts: then equal spans have their anchors at equal distances, also where they overlap.
+    least, place, width = grams, np.arange(len(grams)), 1
+    while width < seeds:
+        step = min(width, seeds - width)
+        place = np.where(least[step:] < least[:-step], place[step:], place[:-step])
+        least = np.minimum(least[step:], least[:-step])
+        width += step
     text = np.searchsorted(first, np.arange(len(least)), "right") - 1
     at = np.flatnonzero(np.arange(len(least)) + span <= first[text + 1])
-    least, text = least[at], text[at]
+    least, place, text = least[at], place[at], text[at]
     new = np.ones(len(at), bool)
-    new[1:] = (least[1:] != least[:-1]) | (at[1:] != at[:-1] + 1) | (text[1:] != text[:-1])
+    new[1:] = (place[1:] != place[:-1]) | (at[1:] != at[:-1] + 1) | (text[1:] != text[:-1])
     begin = np.flatnonzero(new)
     runs = np.diff(np.append(begin, len(at)))
-    return text[begin], (least[begin] >> np.uint64(6)).astype(np.int64), at[begin] - first[text[begin]], runs
+    return text[begin], least[begin].astype(np.int64), at[begin] - first[text[begin]], runs
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

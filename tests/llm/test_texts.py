@@ -84,6 +84,18 @@ def test_repeats_match_a_plain_search(docs):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in got} == want
 
 
+@pytest.mark.parametrize("phrase", [1, 5, 14])
+def test_short_loops_are_found_at_any_place(spark, phrase):
+    """A phrase that loops for 21 words more than its length, after 0 to 63 other words; each text has 128 words of its own."""
+    rows = []
+    for i in range(64):
+        own = [f"t{i}w{k}" for k in range(128)]
+        own[i : i + phrase + 21] = [f"t{i}loop{k % phrase}" for k in range(phrase + 21)]
+        rows.append((i, " ".join(own)))
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in got} == {i: 21 for i in range(64)}
+
+
 def test_benchmark_passages(spark, docs):
     texts = [d[1] for d in documents()]
     items = [(1, " ".join(texts[5].upper().split()[10:40])), (2, "silver word nowhere"), (3, None), (4, "word"), (None, texts[6]), (5, f"{WORDS[3]}-{' '.join(texts[8].split()[:12])}")]
