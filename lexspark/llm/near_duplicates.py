@@ -1,6 +1,6 @@
 """Near duplicates by MinHash with tensored banding.
 
-A text is the set of its distinct word pairs.  Two collections of ``KEYS``
+A text is the set of its distinct shingles, runs of a few words.  Two collections of ``KEYS``
 keys are made from ``KEY_HASHES`` minima each, and every pair of keys, one
 from each collection, addresses a table: ``KEYS ** 2`` tables cost only
 ``2 * KEYS * KEY_HASHES`` minima.  Texts that share a bucket are compared on
@@ -29,25 +29,23 @@ KEYS = 12
 KEY_HASHES = 3
 SIMILARITY_PERCENT = 80
 SMALL_BUCKET = 8
-SHINGLE_WORDS = 2
+SHINGLE_WORDS = 5
 BLOCK_SETS = 2000
 
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 31, 2 * KEYS * KEY_HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct word pairs of each text as sorted hashes, and the offset of each text in them.
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of ``size`` words of each text as sorted hashes, and the offset of each text in them.
 
-    A text of one word has that word alone.
+    A text of fewer words has one run, the whole text.
     """
     found = Words(data, offsets)
     words, n = found.hashes(lower=True), np.diff(found.first)
     text = np.repeat(np.arange(len(n)), n)
-    last = np.zeros(len(words), bool)
-    last[found.first[1:][n > 0] - 1] = True
-    starts = np.flatnonzero(~last | (n[text] == 1))
-    ends = np.where(last[starts], starts + 1, starts + SHINGLE_WORDS)
-    shingles, text = range_hashes(words, starts, ends), text[starts]
+    at, stop = np.arange(len(words)), found.first[text + 1]
+    starts = np.flatnonzero((at + size <= stop) | (at == found.first[text]))
+    shingles, text = range_hashes(words, starts, np.minimum(starts + size, stop[starts])), text[starts]
     order = np.argsort(shingles)
     order = order[np.argsort(text[order], kind="stable")]
     shingles, text = shingles[order], text[order]
@@ -67,28 +65,34 @@ def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * values.shape[1], pa.int32()), pa.array(values.ravel()))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, data, offsets in slices(batch):
-            shingles, at = shingle_sets(data, offsets)
-            n = np.diff(at)
-            some = np.flatnonzero(n)
-            short = mix(shingles).astype(np.uint32)
-            keys = np.zeros((len(n), 2 * KEYS), np.uint64)
-            if len(some):
-                for k in range(2 * KEYS):
-                    for h in range(KEY_HASHES):
-                        least = np.minimum.reduceat(short * _MULTIPLIERS[k * KEY_HASHES + h], at[some])
-                        keys[some, k] = mix(keys[some, k] + least + np.uint64(k + 1))
-            keys = keys.astype(np.int64)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(n), pa.array(_set_ids(shingles, at)), _lists(keys[:, :KEYS]), _lists(keys[:, KEYS:])], names=["doc_id", "n_shingles", "set_id", "left_keys", "right_keys"])
+def _signatures(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in slices(batch):
+                shingles, at = shingle_sets(data, offsets, size)
+                n = np.diff(at)
+                some = np.flatnonzero(n)
+                short = mix(shingles).astype(np.uint32)
+                keys = np.zeros((len(n), 2 * KEYS), np.uint64)
+                if len(some):
+                    for k in range(2 * KEYS):
+                        for h in range(KEY_HASHES):
+                            least = np.minimum.reduceat(short * _MULTIPLIERS[k * KEY_HASHES + h], at[some])
+                            keys[some, k] = mix(keys[some, k] + least + np.uint64(k + 1))
+                keys = keys.astype(np.int64)
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(n), pa.array(_set_ids(shingles, at)), _lists(keys[:, :KEYS]), _lists(keys[:, KEYS:])], names=["doc_id", "n_shingles", "set_id", "left_keys", "right_keys"])
 
+    return run
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, data, offsets in slices(batch):
-            shingles, at = shingle_sets(data, offsets)
-            yield pa.RecordBatch.from_arrays([pa.array(_set_ids(shingles, at)), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(shingles.astype(np.int64)))], names=["set_id", "shingles"])
+
+def _sets(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in slices(batch):
+                shingles, at = shingle_sets(data, offsets, size)
+                yield pa.RecordBatch.from_arrays([pa.array(_set_ids(shingles, at)), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(shingles.astype(np.int64)))], names=["set_id", "shingles"])
+
+    return run
 
 
 def _buckets(nodes: DataFrame) -> DataFrame:
@@ -158,18 +162,18 @@ def _late_links(buckets: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFr
     return members.join(sets, "set_id").groupBy(*keys).cogroup(others.join(again, "set_id").groupBy(*keys)).applyInArrow(_compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept, n_links.
 
-    Texts are linked if their sets of lower-cased word pairs share 80 % or more
-    of their union.  component_id is the smallest doc_id that links lead to,
+    Texts are linked if their sets of lower-cased runs of ``shingle_words``
+    words share 80 % or more of their union.  component_id is the smallest doc_id that links lead to,
     and that row is kept.  n_links counts the links of the row's set with other
     sets that were compared.  Null and blank texts are linked with nothing.
     A null doc_id sorts after all others.
     """
     last = (1 << 63) - 1
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("doc_id"), text_or_empty())
-    rows = staged(docs.mapInArrow(_signatures, "doc_id long, n_shingles long, set_id long, left_keys array<long>, right_keys array<long>"), "signatures")
+    rows = staged(docs.mapInArrow(_signatures(shingle_words), "doc_id long, n_shingles long, set_id long, left_keys array<long>, right_keys array<long>"), "signatures")
     some = rows.filter("n_shingles > 0")
     nodes = some.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.any_value("left_keys").alias("left_keys"), F.any_value("right_keys").alias("right_keys"))
     # Each node makes KEYS ** 2 rows next: deal the nodes out evenly first.
@@ -178,7 +182,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = staged(_candidates(buckets), "pairs")
     wanted = buckets.select("set_id").distinct()
     texts = docs.join(nodes.select("set_id", "doc_id").join(wanted, "set_id", "left_semi").select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = staged(texts.mapInArrow(_sets, "set_id long, shingles array<long>").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
+    sets = staged(texts.mapInArrow(_sets(shingle_words), "set_id long, shingles array<long>").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
     x, y = sets.toDF("a", "x"), sets.toDF("b", "y")
     links = staged(pairs.join(x, "a").join(y, "b").filter(_alike()).select("a", "b"), "near-links")
     roots = connected_components(links)
@@ -202,14 +206,14 @@ def _resolve(rows: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
-    """The group of near duplicates that every document belongs to."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+    """The group of near duplicates, by word pairs, that every document belongs to."""
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), shingle_words=2)
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The rows of ``docs`` without those that are near duplicates of a kept row.
 
     Texts without words all stay, and so do rows that share a kept doc_id.
     """
-    found = near_duplicates(docs).filter("kept").select("doc_id").distinct()
+    found = near_duplicates(docs, shingle_words).filter("kept").select("doc_id").distinct()
     return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_semi")

@@ -37,21 +37,32 @@ def test_quality_rejects_text_unlike_its_language(spark):
     assert not any(got[i]["kept"] for i in (100, 101)) and got[100]["class_distance"] > got[2]["class_distance"]
 
 
-def test_near_duplicates_match_all_pairs(docs):
+@pytest.mark.parametrize("size", [2, 5])
+def test_near_duplicates_match_all_pairs(docs, size):
     sets = {}
     for doc_id, text, *_ in documents():
         own = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets[doc_id] = set(zip(own, own[1:])) if len(own) > 1 else {tuple(own)} if own else set()
+        sets[doc_id] = {tuple(own[i : i + size]) for i in range(max(1, len(own) - size + 1))} if own else set()
     root = {i: i for i in sets}
     for _ in sets:
         for a in sets:
             for b in sets:
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     root[a] = root[b] = min(root[a], root[b])
-    got = {r["doc_id"]: r for r in near_duplicates.near_duplicates(docs).collect()}
+    got = {r["doc_id"]: r for r in near_duplicates.near_duplicates(docs, size).collect()}
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in got.items()} == {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
+def test_scattered_edits_make_another_text(spark):
+    """12 edits in 300 words leave 85 % of the word pairs, but only 66 % of the runs of five words."""
+    base = [f"w{i}" for i in range(300)]
+    other = [f"new{i}" if i % 25 == 12 else w for i, w in enumerate(base)]
+    close = [f"new{i}" if i == 12 else w for i, w in enumerate(base)]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((base, other, close))], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in near_duplicates.keep_one_of_each(df).collect()) == [0, 1]
+    assert sorted(r["doc_id"] for r in near_duplicates.keep_one_of_each(df, 2).collect()) == [0]
+
+
 def test_large_groups_lose_no_link(spark, monkeypatch):
     """Many edits of one text: most pairs are too far apart, so links depend on the right partners being compared."""
     monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 2)
@@ -67,7 +78,7 @@ def test_large_groups_lose_no_link(spark, monkeypatch):
             for b in sets:
                 if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     root[a] = root[b] = min(root[a], root[b])
-    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(df).collect()} == root
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(df, 2).collect()} == root
 
 
 def test_repeats_match_a_plain_search(docs):
