@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage gets all that the one before it kept.  The first four return the
-columns of ``documents``; the last one tells where each piece of each document
-lies in the training sequences.  Stages are written as Parquet in the session's
+columns of ``documents``; the last one returns the token ids of each piece of
+each document, with its training sequence and the place there.  Stages are written as Parquet in the session's
 shared folder and read again, so a lost executor never costs a finished stage.
 """
 

@@ -6,11 +6,13 @@ needs at least.  A group that reaches its bound is certified and keeps all but
 its emptiest sequence; a group with a gap gives up all its pieces.  What was
 given up is exchanged: dealt into new groups and packed again, as long as this
 saves sequences.
+
+Only the lengths take part in this; the pieces' token ids join their places
+at the end.
 """
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -100,24 +102,26 @@ def _pieces(definition: str, end_id: int, capacity: int):
                 # The first piece takes what the whole ones after it leave.
                 stop = n[doc] - (parts[doc] - 1 - piece) * capacity
                 start = np.where(piece == 0, 0, stop - capacity)
-                raw, base = memoryview(ids.astype("<u4").tobytes()), at[doc]
-                crc = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip((base + start).tolist(), (base + stop).tolist())]
+                # The pieces of a document follow each other, so all ids are cut in place.
+                raw, ends = ids.astype("<u4").tobytes(), np.concatenate([[0], at[doc] + stop]) * 4
+                own = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.array(ends, pa.int32()).buffers()[1], pa.py_buffer(raw)])
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").take(pa.array(doc)), *(pa.array(x, t) for x, t in ((piece, pa.int32()), (start, pa.int64()), (stop - start, pa.int64()), (crc, pa.int64())))],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"],
+                    [rows.column("doc_id").take(pa.array(doc)), *(pa.array(x, t) for x, t in ((piece, pa.int32()), (start, pa.int64()), (stop - start, pa.int64()))), own],
+                    names=["doc_id", "piece", "start", "length", "ids"],
                 )
 
     return run
 
 
 def token_pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer: str | None = None, end_id: int = END_ID) -> DataFrame:
-    """Token pieces of ``docs`` (doc_id, text), each of ``capacity`` ids at most: doc_id, piece, start, length, ids_crc32.
+    """Token pieces of ``docs`` (doc_id, text), each of ``capacity`` ids at most: doc_id, piece, start, length, ids.
 
     Only documents that are longer are cut; their first piece may be shorter
-    than the others.  A null or empty text has the end id alone.
+    than the others.  ``ids`` are 32-bit little-endian numbers.  A null or
+    empty text has the end id alone.
     """
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty())
-    return rows.mapInArrow(_pieces(tokenizer_definition(tokenizer), end_id, capacity), "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return rows.mapInArrow(_pieces(tokenizer_definition(tokenizer), end_id, capacity), "doc_id long, piece int, start long, length long, ids binary")
 
 
 def _pack_group(capacity: int):
@@ -143,14 +147,15 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int =
     as often as they occur.  No rows give no sequences.
     """
     columns = pieces.columns
-    pieces = staged(pieces, "pieces")
-    whole = pieces.filter(F.col("length") == capacity).withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
-    left = pieces.filter(F.col("length") < capacity)
-    done, first, before = [whole], 0, None
+    # Equal rows have equal hashes, so the deal depends only on the data; the number tells them apart.
+    pieces = staged(pieces.withColumn("_hash", F.xxhash64(*columns)).withColumn("_row", F.monotonically_increasing_id()), "pieces", compression="zstd")
+    whole = pieces.filter(F.col("length") == capacity).select(*columns, (-1 - F.col("_row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    left = pieces.filter(F.col("length") < capacity).select("_row", "_hash", "length")
+    done, first, before = [], 0, None
     while True:
         n = left.count()
         groups = -(-n // group_pieces)
-        dealt = left.withColumn("_group", F.pmod(F.xxhash64(F.lit(first), *columns), F.lit(max(1, groups))) + first)
+        dealt = left.withColumn("_group", F.pmod(F.xxhash64(F.lit(first), "_hash"), F.lit(max(1, groups))) + first)
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in dealt.schema) + ", bin long, offset long, loose boolean"
         packed = staged(dealt.groupBy("_group").applyInArrow(_pack_group(capacity), schema), "packed")
         packed = packed.withColumn("sequence_id", F.shiftleft("_group", 32) + F.col("bin"))
@@ -165,14 +170,15 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int =
         if groups <= 1:
             done.append(loose)
             break
-        left, first = loose.select(*columns), first + groups
-    out = [d.select(*columns, "sequence_id", "offset") for d in done]
-    result = out[0]
-    for d in out[1:]:
-        result = result.unionByName(d)
-    return result
+        left, first = loose.select("_row", "_hash", "length"), first + groups
+    places = [d.select("_row", "sequence_id", "offset") for d in done]
+    placed = places[0]
+    for d in places[1:]:
+        placed = placed.unionByName(d)
+    return whole.unionByName(pieces.filter(F.col("length") < capacity).join(placed, "_row").select(*columns, "sequence_id", "offset"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of every document lies in the training sequences."""
-    return pack(token_pieces(spark.read.parquet(f"{folder}/documents.parquet")))
+    """Where each piece of every document lies in the training sequences, with a checksum of its token ids."""
+    packed = pack(token_pieces(spark.read.parquet(f"{folder}/documents.parquet")))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from corpus import documents
 
+import corpus_pipeline
 from lexspark.llm import packing
 from lexspark.llm.token_archive import Coder, read_token_archive, scaled_frequencies, write_token_archive
 from lexspark.llm.tokens import encoder, tokenizer_definition
@@ -53,7 +54,7 @@ def test_packing_is_gapless_and_near_its_bound(docs):
     fill: dict[int, list] = {}
     for r in rows:
         ids = texts[r["doc_id"]][r["start"] : r["start"] + r["length"]]
-        assert r["ids_crc32"] == zlib.crc32(ids.tobytes()) and (r["length"] == 64 or r["piece"] == 0)
+        assert bytes(r["ids"]) == ids.tobytes() and (r["length"] == 64 or r["piece"] == 0)
         fill.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
     for own in fill.values():
         at = 0
@@ -65,6 +66,18 @@ def test_packing_is_gapless_and_near_its_bound(docs):
     assert len(fill) <= packing.lower_bound(np.array([r["length"] for r in rows]), 64) + 2
 
 
+def test_training_sequences_hold_all_tokens(spark, docs, scratch):
+    """The last stage gives the ids of every document; the job's checksums are those of the same pieces."""
+    texts = {d[0]: ids_of(d[1]) for d in documents()}
+    own: dict[int, dict] = {}
+    for r in corpus_pipeline.pack_sequences(spark, docs, scratch).collect():
+        own.setdefault(r["doc_id"], {})[r["start"]] = bytes(r["ids"])
+    assert {i: b"".join(x for _, x in sorted(parts.items())) for i, parts in own.items()} == {i: ids.tobytes() for i, ids in texts.items()}
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    for r in packing.packed_documents(spark, scratch).collect():
+        assert r["ids_crc32"] == zlib.crc32(own[r["doc_id"]][r["start"]])
+
+
 def test_packing_nothing(no_docs):
     assert packing.pack(packing.token_pieces(no_docs)).count() == 0
 
