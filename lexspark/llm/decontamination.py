@@ -41,12 +41,12 @@ def _keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
 class Suffixes:
     """All suffixes of some benchmark items, ready to be searched; items are kept apart by a zero."""
 
-    def __init__(self, ids: list[int], texts: list[str], window: int):
+    def __init__(self, ids: list[int | None], texts: list[str], window: int):
         data = "".join(texts).encode()
         sizes = [len(t.encode()) for t in texts]
         found = Words(np.frombuffer(data, np.uint8), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), NOT_ALPHANUMERIC)
         n = np.diff(found.first)
-        self.window, self.ids = window, np.array(ids, np.int64)
+        self.window, self.ids = window, pa.array(ids, pa.int64())
         self.words = np.zeros(int(n.sum()) + len(n) + window, np.uint64)
         first = found.first[:-1] + np.arange(len(n))
         self.words[spread(first, n)] = found.hashes(lower=True)
@@ -111,7 +111,7 @@ def _search(suffixes: Suffixes):
                     key[(d, k, e)] = True
                 at, length, item, doc = at[keep], length[keep], item[keep], doc[keep]
                 start = at - first[doc]
-                spans = pa.StructArray.from_arrays([pa.array(start), pa.array(start + length), pa.array(suffixes.ids[item])], fields=list(_MATCH.value_type))
+                spans = pa.StructArray.from_arrays([pa.array(start), pa.array(start + length), suffixes.ids.take(pa.array(item))], fields=list(_MATCH.value_type))
                 lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(len(n) + 1)), pa.int32()), spans)
                 own = rows.column("matches")
                 if own.null_count < len(own):
@@ -122,11 +122,11 @@ def _search(suffixes: Suffixes):
     return run
 
 
-def _blocks(benchmark: DataFrame, size: int) -> Iterator[tuple[list[int], list[str]]]:
+def _blocks(benchmark: DataFrame, size: int) -> Iterator[tuple[list[int | None], list[str]]]:
     """The items in blocks; the driver holds one block at a time."""
-    ids: list[int] = []
+    ids: list[int | None] = []
     texts: list[str] = []
-    for r in benchmark.select("item_id", text_or_empty()).dropna().toLocalIterator():
+    for r in benchmark.select("item_id", text_or_empty()).toLocalIterator():
         ids.append(r[0])
         texts.append(r[1])
         if len(ids) == size:
@@ -154,7 +154,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     item, or all words of a shorter item.  Added: n_words; matches, an array of
     (start, stop, item_id) in words, each as long as the texts agree; n_hit,
     the words in any match; longest_match.  A null text has no words; items
-    without id or words match nothing.
+    without words match nothing.  Items without id match with a null item_id.
     """
     columns = [c for c in docs.columns if c not in ("n_words", "matches", "n_hit", "longest_match")]
     own = docs.select(*(text_or_empty() if c == "text" else F.col(c) for c in columns), F.lit(None).cast("long").alias("n_words"), F.lit(None).cast(MATCH).alias("matches"))
@@ -166,7 +166,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, the words and the items of ``benchmark`` that it repeats."""
+    """For every document, the words and the items of ``benchmark`` that it repeats.
+
+    All items without id count as one in n_items; items_sha256 has only ids.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     found = find_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"].cast("string"))))

@@ -120,7 +120,7 @@ def test_benchmark_passages(spark, docs):
             for item, passage in items:
                 query = split.findall(lower(passage))
                 size = min(10, len(query))
-                for q in range(len(query) - size + 1 if query and item is not None else 0):
+                for q in range(len(query) - size + 1 if query else 0):
                     for i in range(len(own) - size + 1):
                         if own[i : i + size] == query[q : q + size]:
                             hit |= set(range(i, i + size))
