@@ -2,10 +2,16 @@
 
 Seeds are winnowed anchors: of any ``SPAN`` words in a row, the run of
 ``SEED`` words with the smallest hash.  Equal passages of ``SPAN`` words have
-equal anchors, so only anchors that occur twice can lie in repeats.  Around
-those, all spans that hold the anchor are compared whole; overlapping repeats
-join to maximal ones.  The first occurrence stays: smallest doc_id, then
-earliest start.
+equal anchors, so an anchor that occurs only once lies in no repeat.  Around
+the others, all spans that hold the anchor are compared whole; overlapping
+repeats join to maximal ones.  The first occurrence stays: smallest doc_id,
+then earliest start.
+
+Texts are shuffled once, by document; every step reads that same exchange.
+Between the steps go narrow rows that tell a document what is its own: the
+contents it is the first to have, the anchors that nobody else has, and the
+spans that start in it first.  These come from plain minimums and counts, which
+are combined before each shuffle, so no anchor or span is too frequent.
 """
 
 from __future__ import annotations
@@ -19,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .staging import staged, text_or_empty
-from .words import Words, range_hashes, slices, spread, window_hashes
+from .staging import text_or_empty
+from .words import Words, mix, range_hashes, slices, spread, window_hashes
 
 SPAN = 20
 SEED = 6
@@ -57,76 +63,66 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(anchor), rows.column("doc_id").take(pa.array(text)), pa.array(start << 6 | n)], names=["anchor", "doc_id", "place"])
 
 
-_OUT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string()), ("text", pa.string()), ("spans", pa.list_(pa.int64()))])
-_OUT_SQL = "doc_id long, n_words long, n_removed long, kept_sha256 string, text string, spans array<long>"
+def _listed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of lists of integers, with the number of each value's row; a null has none."""
+    lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return column.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(column)), lengths)
 
 
-def _result(doc_id: int | None, words: list[bytes], removed: np.ndarray | None, with_text: bool) -> tuple:
-    left = words if removed is None else list(compress(words, ~removed))
-    text = b" ".join(left)
-    return doc_id, len(words), len(words) - len(left), hashlib.sha256(text).hexdigest(), text.decode() if with_text else None, None
+def _open_spans(found: Words, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, place among all words, and hash of each span whose anchor occurs elsewhere too; later copies have none."""
+    hashes = found.hashes()
+    text, _, start, n = anchors(hashes, found.first)
+    lone, lone_text = _listed(rows.column("lone"))
+    shared = ~np.isin((start << 6 | n) * len(rows) + text, lone * len(rows) + lone_text)
+    shared &= ~rows.column("copy").to_numpy(zero_copy_only=False)[text]
+    text, start, n = text[shared], start[shared], n[shared]
+    at = spread(start + found.first[text], n)
+    return np.repeat(text, n), at, range_hashes(hashes, at, at + SPAN)
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _OUT)], schema=_OUT)
+def _find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, data, offsets in slices(batch):
+            text, _, span = _open_spans(Words(data, offsets), rows)
+            yield pa.RecordBatch.from_arrays([pa.array(span.astype(np.int64)), rows.column("doc_id").take(pa.array(text))], names=["span", "doc_id"])
 
 
-def _extend(with_text: bool):
-    """Finish the texts without repeated anchors; for the others, list the hashes of all spans around those anchors."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in slices(batch):
-                found = Words(data, offsets)
-                hashes, raw, out = found.hashes(), data.tobytes(), []
-                places = rows.column("places")
-                for i, (doc_id, copy) in enumerate(zip(rows.column("doc_id").to_pylist(), rows.column("copy").to_pylist())):
-                    text = raw[offsets[i] : offsets[i + 1]]
-                    n = int(found.first[i + 1] - found.first[i])
-                    if n < SPAN or not (copy or places[i].is_valid):
-                        out.append(_result(doc_id, text.split(), None, with_text))
-                    elif copy:
-                        out.append(_result(doc_id, text.split(), np.ones(n, bool), with_text))
-                    else:
-                        place = np.sort(places[i].values.to_numpy())
-                        starts = np.unique(spread(place >> 6, place & 63))
-                        starts = starts[starts + SPAN <= n] + found.first[i]
-                        spans = np.unique(range_hashes(hashes, starts, starts + SPAN).astype(np.int64))
-                        out.append((doc_id, n, None, None, text.decode(), spans))
-                yield _batch(out)
-
-    return run
+_OUT_SQL = "doc_id long, n_words long, n_removed long, kept_sha256 string, text string"
+_OUT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string()), ("text", pa.string())])
 
 
 def _remove(with_text: bool):
-    """Remove from each text the spans that occur in an earlier one or earlier in itself."""
+    """Remove from each text the spans that it isn't the first to have, or that it has earlier itself."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in slices(batch):
                 found = Words(data, offsets)
-                hashes, raw, out = found.hashes(), data.tobytes(), []
-                repeated = rows.column("repeated")
-                for i, doc_id in enumerate(rows.column("doc_id").to_pylist()):
-                    spans = window_hashes(hashes[found.first[i] : found.first[i + 1]], SPAN).astype(np.int64)
-                    again = np.ones(len(spans), bool)
-                    again[np.unique(spans, return_index=True)[1]] = False
-                    if repeated[i].is_valid:
-                        again |= np.isin(spans, repeated[i].values.to_numpy())
-                    edges = np.zeros(len(spans) + SPAN, np.int64)
-                    edges[: len(spans)] += again
-                    edges[SPAN:] -= again
-                    out.append(_result(doc_id, raw[offsets[i] : offsets[i + 1]].split(), np.cumsum(edges)[: len(spans) + SPAN - 1] > 0, with_text))
-                yield _batch(out)
+                text, at, span = _open_spans(found, rows)
+                # One number for text and span together: equal spans of different texts must differ here.
+                salt = mix(np.arange(1, len(rows) + 1, dtype=np.uint64))
+                own, own_text = _listed(rows.column("own"))
+                spans = span ^ salt[text]
+                again = ~np.isin(spans, own.astype(np.uint64) ^ salt[own_text])
+                first = np.zeros(len(spans), bool)
+                first[np.unique(spans, return_index=True)[1]] = True
+                gone = at[again | ~first]
+                edges = np.bincount(gone, minlength=len(found.starts) + 1) - np.bincount(gone + SPAN, minlength=len(found.starts) + 1)
+                removed = np.cumsum(edges)[:-1] > 0
+                raw, out = data.tobytes(), []
+                for i, (doc_id, copy) in enumerate(zip(rows.column("doc_id").to_pylist(), rows.column("copy").to_pylist())):
+                    words, drop = raw[offsets[i] : offsets[i + 1]].split(), removed[found.first[i] : found.first[i + 1]]
+                    left = [] if copy and len(words) >= SPAN else list(compress(words, ~drop)) if drop.any() else words
+                    kept = b" ".join(left)
+                    out.append((doc_id, len(words), len(words) - len(left), hashlib.sha256(kept).hexdigest(), kept.decode() if with_text else None))
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), _OUT)], schema=_OUT)
 
     return run
 
 
-def _later_copies(docs: DataFrame) -> DataFrame:
-    """The ids of texts that equal the text of a smaller id, with the text's hash."""
-    texts = docs.select("doc_id", F.xxhash64("text").alias("_text"), F.crc32(F.col("text").cast("binary")).alias("_crc"))
-    firsts = texts.groupBy("_text", "_crc").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).filter("_first < _last")
-    return texts.join(firsts, ["_text", "_crc"]).filter("doc_id > _first").select("doc_id", "_text").distinct()
+def _per_document(values: DataFrame, value: str, name: str) -> DataFrame:
+    return values.groupBy("doc_id").agg(F.collect_list(value).alias(name))
 
 
 def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
@@ -139,18 +135,16 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     """
     least = -(1 << 63)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(least)).alias("doc_id"), text_or_empty())
-    found = docs.mapInArrow(_find_anchors, "anchor long, doc_id long, place long")
-    twice = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    places = found.join(twice, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    copies = _later_copies(docs).withColumn("copy", F.lit(True))
-    rows = docs.withColumn("_text", F.xxhash64("text")).join(places, "doc_id", "left").join(copies, ["doc_id", "_text"], "left")
-    first = staged(rows.select("doc_id", "text", "places", F.coalesce("copy", F.lit(False)).alias("copy")).mapInArrow(_extend(with_text), _OUT_SQL), "repeats", compression="zstd")
-    open_texts = first.filter(F.col("n_removed").isNull())
-    spans = open_texts.select("doc_id", F.explode("spans").alias("span"))
-    firsts = spans.groupBy("span").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").select("span", "first")
-    repeated = spans.join(firsts, "span").filter("doc_id > first").groupBy("doc_id").agg(F.collect_list("span").alias("repeated"))
-    rest = open_texts.select("doc_id", "text").join(repeated, "doc_id", "left").mapInArrow(_remove(with_text), _OUT_SQL)
-    return first.filter(F.col("n_removed").isNotNull()).unionByName(rest).drop("spans").withColumn("doc_id", F.nullif("doc_id", F.lit(least)))
+    content = F.struct(F.xxhash64("text").alias("hash"), F.crc32(F.col("text").cast("binary")).alias("crc"))
+    contents = _per_document(docs.groupBy(content.alias("content")).agg(F.min("doc_id").alias("doc_id")), "content", "contents")
+    # A later copy of a whole text goes as a whole, and the first one stands for it in the search.
+    copy = ~F.coalesce(F.array_contains("contents", content), F.lit(False))
+    texts = docs.join(contents, "doc_id", "left").select("doc_id", "text", copy.alias("copy"))
+    found = texts.filter(~F.col("copy")).select("doc_id", "text").mapInArrow(_find_anchors, "anchor long, doc_id long, place long")
+    once = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"), F.min("place").alias("place")).filter("n = 1")
+    texts = texts.join(_per_document(once, "place", "lone"), "doc_id", "left")
+    firsts = texts.mapInArrow(_find_spans, "span long, doc_id long").groupBy("span").agg(F.min("doc_id").alias("doc_id"))
+    return texts.join(_per_document(firsts, "span", "own"), "doc_id", "left").mapInArrow(_remove(with_text), _OUT_SQL).withColumn("doc_id", F.nullif("doc_id", F.lit(least)))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
