@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 
 
-def staged(df: DataFrame, label: str, **options: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared folder and read it back."""
+def staged(df: DataFrame, label: str, partition_by: str | None = None, **options: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder, in one table per value of ``partition_by``, and read it back."""
     path = scratch_path(df.sparkSession, label)
-    df.write.options(**options).parquet(path)
+    df.write.options(**options).parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
