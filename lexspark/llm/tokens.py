@@ -4,6 +4,9 @@ A byte-level BPE tokenizer never joins text across a border between a
 character that is not white space and a following space or newline.  Texts
 are cut there, and each distinct piece is encoded by the tokenizer once per
 Python worker and remembered, up to a fixed number of pieces.
+
+Special tokens written out in a text may hold such borders or join what lies
+around them, so a text that has one is encoded as a whole.
 """
 
 from __future__ import annotations
@@ -52,7 +55,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.joint = self.tokenizer.encode("\r", add_special_tokens=False).ids
         self.bits = bits
         self.clear()
@@ -138,7 +141,31 @@ class PieceEncoder:
         lengths = self.length[found]
         ids = self.ids[spread(self.begin[found], lengths)]
         total = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(starts, offsets)]
-        return np.insert(ids, total[1:], end_id), total + np.arange(len(total))
+        ids, begin = np.insert(ids, total[1:], end_id), total + np.arange(len(total))
+        return self.encode_whole(data, offsets, end_id, ids, begin) if len(offsets) > 1 else (ids, begin)
+
+    def with_added_tokens(self, data: np.ndarray, offsets: np.ndarray) -> list[int]:
+        """The numbers of the texts that hold one of the tokenizer's special tokens."""
+        raw, found = data.tobytes(), set()
+        for token in self.added:
+            at = raw.find(token)
+            while at >= 0:
+                text = int(np.searchsorted(offsets, at, "right")) - 1
+                inside = at + len(token) <= offsets[text + 1]
+                found |= {text} if inside else set()
+                at = raw.find(token, int(offsets[text + 1]) if inside else at + 1)
+        return sorted(found)
+
+    def encode_whole(self, data: np.ndarray, offsets: np.ndarray, end_id: int, ids: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Put the tokenizer's own ids in place of those of texts with special tokens."""
+        texts = self.with_added_tokens(data, offsets)
+        if not texts:
+            return ids, begin
+        parts = np.split(ids, begin[1:-1])
+        for i in texts:
+            text = data[offsets[i] : offsets[i + 1]].tobytes().decode("utf-8", "replace")
+            parts[i] = np.array([*self.tokenizer.encode(text, add_special_tokens=False).ids, end_id], ids.dtype)
+        return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
 
 _encoders: dict[int, PieceEncoder] = {}

@@ -5,15 +5,27 @@ import zlib
 import numpy as np
 import pytest
 from corpus import documents
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lexspark.llm import packing
 from lexspark.llm.token_archive import Coder, read_token_archive, scaled_frequencies, write_token_archive
-from lexspark.llm.tokens import encoder, tokenizer_definition
+from lexspark.llm.tokens import PieceEncoder, tokenizer_definition
+
+PLAIN = Tokenizer.from_str(tokenizer_definition())
 
 
 def ids_of(text: str | None) -> np.ndarray:
-    return np.array([*encoder(tokenizer_definition()).tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+    return np.array([*PLAIN.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+
+
+def test_special_tokens_in_texts_become_their_ids():
+    end = "<|endoftext|>"
+    texts = ["one two", f"{end}", f"a {end} b\n{end}{end} c", "", "<|endof", "text|> x", f"so {end[:-1]} {end}", "last"]
+    raw = "".join(texts).encode()
+    offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+    ids, begin = PieceEncoder(tokenizer_definition()).encode(np.frombuffer(raw, np.uint8), offsets, 2)
+    assert [p.tolist() for p in np.split(ids, begin[1:-1])] == [ids_of(t).tolist() for t in texts]
 
 
 @pytest.mark.parametrize("n", [1, 7, 8, 1000, 5001])
