@@ -126,7 +126,7 @@ def apply_word_updates(spark: SparkSession, folder: str, langs: str = DEFAULT_WO
     added, removed and after for every table.
     """
     published, latest = scratch_path(spark, "expression-published"), scratch_path(spark, "word-updates")
-    pipeline.write_tables(spark, words(spark, folder, langs, stage=True).tables(), published)
+    refresh.publish_word_tables(words(spark, folder, langs, stage=True).tables(), published)
     refresh.latest_records(read_raw(spark, folder, "word_updates")).write.parquet(latest)
     return refresh.refresh_word_tables(published, spark.read.parquet(latest), read_raw(spark, folder, "tag_dtd"), langs)[1]
 
