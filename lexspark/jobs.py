@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .operators import integrity
-from .plans import diagnostics, exports, lookups, pipeline, refresh, search
+from .plans import deliveries, diagnostics, exports, guidance, lookup_index as stored_index, lookups, pipeline, refresh, search
 from .plans.characters import CharacterDictionary, radical_map_rows as _radical_map_rows
 from .plans.words import WordDictionary
 from .schemas import (
@@ -189,6 +189,35 @@ def lookup_quality(spark: SparkSession, folder: str) -> DataFrame:
     return search.lookup_quality(words(spark, folder, stage=True), _requests(spark, folder), choices)
 
 
+def lookup_index(spark: SparkSession, folder: str, langs: str = DEFAULT_WORD_LANGS, output: str | None = None) -> DataFrame:
+    """Build the stored search index and bring all later deliveries into it; returns its rows."""
+    root = output or scratch_path(spark, "lookup-index")
+    stored_index.create_index(words(spark, folder, langs), root)
+    latest = refresh.latest_records(read_raw(spark, folder, "word_updates"))
+    stored_index.update_index(root, WordDictionary(latest, read_raw(spark, folder, "tag_dtd"), langs))
+    return stored_index.read_index(spark, root)
+
+
+def delivery_changes(spark: SparkSession, folder: str, langs: str = DEFAULT_WORD_LANGS) -> DataFrame:
+    """Release notes of the dictionary: what each later delivery added, revised or withdrew."""
+    return deliveries.delivery_changes(*(read_raw(spark, folder, n) for n in ("word_xml", "word_updates", "tag_dtd")), langs)
+
+
+def reading_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest readings for each requested one that the dictionary lacks."""
+    return guidance.reading_suggestions(words(spark, folder), _requests(spark, folder))
+
+
+def homophone_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries of each reading, those that users opened most often first."""
+    return guidance.homophone_ranking(words(spark, folder), _requests(spark, folder), read_raw(spark, folder, "lookup_choices"))
+
+
+def vocabulary_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """The written words that a learner of each exam level can read."""
+    return guidance.vocabulary_by_level(words(spark, folder), characters(spark, folder))
+
+
 # ---------------------------------------------------------------------- word diagnostics
 def duplicate_entry_records(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.duplicate_entry_records(read_raw(spark, folder, "word_xml"))

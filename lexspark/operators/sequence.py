@@ -30,6 +30,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
+
 BUCKET = "_bucket"
 # Bucket offsets are broadcast when the plan has at most this many buckets
 # (one row of a few longs each); larger plans join by shuffle.
@@ -160,3 +162,22 @@ def dense_ids(df: DataFrame, order: list[str], plan: BucketPlan, id_col: str = "
         .withColumn(id_col, F.col("_o") + F.row_number().over(in_bucket))
         .drop("_o", BUCKET)
     )
+
+
+def positions(df: DataFrame, group: str, order: list[Column], name: str = "position") -> DataFrame:
+    """Number the rows of each group 1, 2, 3 ... in ``order``, which must leave no ties.
+
+    The rows are dealt out by range over group and order, so a very large group
+    is numbered by several tasks.  They are written down once, because the
+    ranges come from a sample.
+    """
+    path = scratch_path(df.sparkSession, "positions")
+    df.repartitionByRange(F.asc(group), *order).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    # Only groups that span tasks have anything before a part.
+    before = sizes.withColumn("_before", F.sum("_n").over(earlier)).filter("_before IS NOT NULL").drop("_n")
+    rank = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order))
+    numbered = rows.withColumn(name, rank).join(before, [group, "_part"], "left")
+    return numbered.withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0))).drop("_part", "_before")

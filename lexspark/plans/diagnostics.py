@@ -137,7 +137,7 @@ def reading_homophone_counts(wd: WordDictionary) -> DataFrame:
     )
 
 
-def _is_cjk(c):
+def is_ideograph(c):
     cp = F.ascii(c)
     cond = None
     for lo, hi in CJK_RANGES:
@@ -151,7 +151,7 @@ def spelling_character_coverage(wd: WordDictionary, cd: CharacterDictionary) ->
     chars = (
         wd.parsed.select(F.explode("k.keb").alias("keb"))
         .select(F.explode(F.array_distinct(code_points("keb"))).alias("character"))
-        .filter((F.col("character") != "") & _is_cjk(F.col("character")))
+        .filter((F.col("character") != "") & is_ideograph(F.col("character")))
     )
     known = cd.character().select(F.col("id").alias("character")).distinct()
     # Count first: a common character is then one row of the anti join.

@@ -21,7 +21,7 @@ from ..operators.sequence import BucketPlan, cluster_by_bucket, plan_buckets, st
 from ..schemas import ELEMENT_TAG_KINDS, SENSE_TAG_KINDS, TAG_KINDS, WORD_TABLE_ORDER, WORD_TABLES
 from ..session import scratch_path
 from ..sources.dtd import tag_catalog
-from ..sources.xml_records import parse_word_records
+from ..sources.xml_records import parse_word_records, unmarked
 from ..functions.text import split_reference, tag_name, written_reference
 from .languages import language_dimension, parse_languages
 
@@ -54,14 +54,14 @@ def _prepare_expressions(langs: list[str]) -> dict[str, Column]:
     lang_arr = _sql_array(langs)
     k = (
         "transform(coalesce(e.k_ele, array()), (x, i) -> named_struct("
-        "'pos', i, 'keb', get(x.keb, 0), "
+        f"'pos', i, 'keb', {unmarked('get(x.keb, 0)')}, "
         "'ke_inf', coalesce(x.ke_inf, array()), "
         "'has_pri', size(coalesce(x.ke_pri, array())) > 0, "
         f"'pri', {_priority_struct('coalesce(x.ke_pri, array())')}))"
     )
     r = (
         "transform(coalesce(e.r_ele, array()), (x, i) -> named_struct("
-        "'pos', i, 'reb', get(x.reb, 0), "
+        f"'pos', i, 'reb', {unmarked('get(x.reb, 0)')}, "
         "'re_inf', coalesce(x.re_inf, array()), "
         "'has_pri', size(coalesce(x.re_pri, array())) > 0, "
         f"'pri', {_priority_struct('coalesce(x.re_pri, array())')}, "
@@ -76,7 +76,7 @@ def _prepare_expressions(langs: list[str]) -> dict[str, Column]:
         "'lang', coalesce(get(s.gloss, 0).`_xml:lang`, 'eng'), "
         f"{tag_fields}, "
         "'xref', coalesce(s.xref, array()), 'ant', coalesce(s.ant, array()), "
-        "'gloss', transform(coalesce(s.gloss, array()), g -> coalesce(g._VALUE, '')))), "
+        f"'gloss', transform(coalesce(s.gloss, array()), g -> coalesce({unmarked('g._VALUE')}, '')))), "
         f"s -> size(s.gloss) > 0 AND array_contains({lang_arr}, s.lang))"
     )
     return {"k": F.expr(k), "r": F.expr(r), "ks": F.expr(senses)}

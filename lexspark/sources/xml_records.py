@@ -44,13 +44,28 @@ def protect_entities(xml: Column) -> Column:
     return F.regexp_replace(xml, _CUSTOM_ENTITY, "&amp;$1;")
 
 
+# Spark reads an element that holds only white space as empty.  Such texts are
+# marked with a noncharacter before the parse, and ``unmarked`` takes it off.
+BLANK = "\ufdd0"
+_BLANK_TEXT = r"(<(?:gloss|keb|reb)(?:\s[^<>]*)?(?<!/)>)(?=\s+</)"
+
+
+def mark_blank_texts(xml: Column) -> Column:
+    return F.regexp_replace(xml, _BLANK_TEXT, f"$1{BLANK}")
+
+
+def unmarked(text: str) -> str:
+    """SQL: the text of a gloss, keb or reb element as it was written."""
+    return f"ltrim('{BLANK}', {text})"
+
+
 def parse_xml(xml: Column, schema: str) -> Column:
     return F.from_xml(protect_entities(xml), schema, XML_OPTIONS)
 
 
 def parse_word_records(word_xml: DataFrame) -> DataFrame:
     """``(rec_no, file_name, xml)`` rows -> ``(rec_no, file_name, xml, e)`` with ``e`` the parsed entry."""
-    return word_xml.withColumn("e", parse_xml(F.col("xml"), WORD_ENTRY_SCHEMA))
+    return word_xml.withColumn("e", parse_xml(mark_blank_texts(F.col("xml")), WORD_ENTRY_SCHEMA))
 
 
 def parse_character_records(char_xml: DataFrame) -> DataFrame:
