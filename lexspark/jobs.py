@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .operators import integrity
-from .plans import deliveries, diagnostics, exports, guidance, lookup_index as stored_index, lookups, pipeline, refresh, search
+from .plans import deliveries, diagnostics, exports, guidance, lookup_index as stored_index, lookups, pipeline, refresh, release, search
 from .plans.characters import CharacterDictionary, radical_map_rows as _radical_map_rows
 from .plans.words import WordDictionary
 from .schemas import (
@@ -30,6 +30,7 @@ from .schemas import (
     load_order,
 )
 from .session import scratch_path
+from .sources.character_files import read_character_document, read_radical_object
 from .sources.dtd import tag_catalog as _tag_catalog
 from .sources.tables import read_raw
 from .streaming import requests as stream_requests
@@ -295,6 +296,13 @@ def normalize_characters(spark: SparkSession, folder: str, langs: str = DEFAULT_
     )
 
 
+def load_character_sources(spark: SparkSession, document: str, radical_object: str, langs: str = DEFAULT_CHARACTER_LANGS, output: str | None = None) -> DataFrame:
+    """Write the seven character tables from the delivered files; returns each character with its radicals, in document order."""
+    cd = CharacterDictionary(read_character_document(spark, document), read_radical_object(spark, radical_object), langs).materialize()
+    pipeline.write_tables(spark, cd.tables(), output or scratch_path(spark, "kanji"))
+    return cd.with_radicals()
+
+
 # ---------------------------------------------------------------------- character lookups
 def character_cards(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.character_cards(characters(spark, folder, stage=True), lookups.request_terms(_requests(spark, folder), "character"))
@@ -500,6 +508,11 @@ def publish_character_tables(spark: SparkSession, folder: str, database: str = "
     return exports.publish_tables(spark, tables, database, load_order(CHARACTERS), mode)
 
 
+def publish_release(spark: SparkSession, folder: str, database: str = "dictionary_release") -> DataFrame:
+    """Publish the fit records of both dictionaries together; readers see the new release at once or not at all."""
+    return release.publish_release(words(spark, folder), characters(spark, folder), database)
+
+
 def write_jdbc_tables(spark: SparkSession, folder: str, url: str | None = None, batch_size: int = 1000) -> DataFrame:
     """Load both schemas over JDBC, parents first.  Without ``url``, an in-process Derby database is used."""
     parts = []

@@ -166,6 +166,14 @@ class CharacterDictionary:
             .distinct()
         )
 
+    def with_radicals(self) -> DataFrame:
+        """(position, literal, stroke_count, radicals) of every record; radicals come in the order of the radical map."""
+        member = F.array_sort(F.collect_set(F.struct("radical_pos", "radical")))
+        # As many rows as the radical map has members, which is a fixed vocabulary.
+        radicals = self.member_rows().groupBy(F.col("member").alias("literal")).agg(F.transform(member, lambda r: r["radical"]).alias("radicals"))
+        found = F.coalesce("radicals", F.array().cast("array<string>")).alias("radicals")
+        return self.parsed.join(small_dimension(radicals), "literal", "left").select(F.col("rec_no").alias("position"), "literal", "stroke_count", found)
+
     def _readings(self, kind: str) -> DataFrame:
         return self.records.select("literal", f"base_{kind}", F.posexplode(kind).alias("i", "reading")).select(
             (F.col(f"base_{kind}") + F.col("i") + 1).alias("id"), F.col("literal").alias("id_character"), "reading"
