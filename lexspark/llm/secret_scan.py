@@ -41,20 +41,52 @@ RULES = (
 SPANS = "array<struct<start:int,stop:int>>"
 
 
+# Long lists are summed up in parts of this size, so that time grows with their length and not with its square.
+PART = 256
+
+
+def _parts(items: Column) -> Column:
+    """An array cut into arrays of ``PART`` elements."""
+    starts = F.filter(F.sequence(F.lit(0), F.size(items), F.lit(PART)), lambda i: i < F.size(items))
+    return F.transform(starts, lambda i: F.slice(items, i + 1, F.lit(PART)))
+
+
+def _running(lengths: Column) -> Column:
+    """The sum of all earlier elements, for each element of a short array of whole numbers."""
+    start = F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("out"))
+    step = lambda acc, n: F.struct((acc["sum"] + n).alias("sum"), F.concat(acc["out"], F.array(acc["sum"])).alias("out"))
+    return F.aggregate(lengths, start, step, lambda acc: acc["out"])
+
+
+def _total(lengths: Column) -> Column:
+    return F.aggregate(lengths, F.lit(0), lambda a, n: a + n)
+
+
 def match_spans(text: Column, rule: Rule) -> Column:
     """Spans of all matches from left to right: each match follows the text since the one before, so lengths give its place."""
     pattern = F.lit(rule.pattern)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
-    lengths = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.char_length)
-    steps = F.zip_with(F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(found)), found, lambda gap, m: F.struct(F.char_length(gap).alias("gap"), F.char_length(m).alias("n")))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("out"))
+    counted = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.char_length) if rule.group else F.transform(found, F.char_length)
+    gaps = F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(found))
+    match = lambda gap, m: F.struct(F.char_length(gap).alias("gap"), F.char_length(m).alias("n"))
+    steps = F.zip_with(F.zip_with(gaps, found, match), counted, lambda s, c: s.withField("counted", c))
+    step_length = lambda s: s["gap"] + s["n"]
+
+    def placed(part: Column, before: Column) -> Column:
+        return F.zip_with(
+            part,
+            _running(F.transform(part, step_length)),
+            lambda s, at: F.struct((before + at + s["gap"]).alias("start"), (before + at + step_length(s)).alias("stop"), s["counted"].alias("counted")),
+        )
 
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + x["gap"]
-        return F.struct((start + x["n"]).alias("at"), F.concat(acc["out"], F.array(F.struct(start.alias("start"), (start + x["n"]).alias("stop")))).alias("out"))
+    # Bound to names, each of these lists is made once.
+    def spans(parts: Column) -> Column:
+        before = _running(F.transform(parts, lambda part: _total(F.transform(part, step_length))))
+        kept = F.filter(F.flatten(F.zip_with(parts, before, placed)), lambda s: s["counted"] >= rule.least)
+        return F.transform(kept, lambda s: F.struct(s["start"], s["stop"]))
 
-    spans = F.aggregate(steps, empty, step, lambda acc: acc["out"])
-    return F.when(text.rlike(rule.pattern), F.filter(spans, lambda _, i: F.get(lengths, i) >= rule.least)).otherwise(F.array().cast(SPANS))
+    named = F.flatten(F.transform(F.array(steps), lambda all_steps: F.flatten(F.transform(F.array(_parts(all_steps)), spans))))
+    return F.when(text.rlike(rule.pattern), named).otherwise(F.array().cast(SPANS))
 
 
 def open_ledger(spark: SparkSession, path: str) -> str:
@@ -106,14 +138,33 @@ def findings_by_blob(spark: SparkSession, ledger: str, rules: tuple[Rule, ...] =
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with ``mark`` in place of its spans, which come by their start; spans that overlap share one mark."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    """The text with ``mark`` in place of its spans, which come by their start; spans that overlap share one mark.
+
+    The spans of one part are cut from the stretch of text that they cover, so no
+    search for a place starts at the beginning of a long text.
+    """
+
+    def cut(part: Column, reached: Column) -> Column:
+        """The text from ``reached`` to the end of the part's last span."""
+        end = F.greatest(reached, F.array_max(F.transform(part, lambda s: s["stop"])))
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+        def stretch(own: Column) -> Column:
+            def step(acc: Column, s: Column) -> Column:
+                kept = F.concat(acc["out"], F.substring(own, acc["at"] + 1, s["start"] - reached - acc["at"]), F.lit(mark))
+                return F.struct(F.greatest(acc["at"], s["stop"] - reached).alias("at"), F.when(s["start"] - reached >= acc["at"], kept).otherwise(acc["out"]).alias("out"))
+
+            return F.aggregate(part, start, step, lambda acc: acc["out"])
+
+        return F.get(F.transform(F.array(F.substring(text, reached + 1, end - reached)), stretch), 0)
 
-    def step(acc: Column, s: Column) -> Column:
-        kept = F.when(s["start"] >= acc["at"], F.concat(acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))).otherwise(acc["out"])
-        return F.struct(F.greatest(acc["at"], s["stop"]).alias("at"), kept.alias("out"))
+    def whole(parts: Column) -> Column:
+        ends = F.transform(parts, lambda part: F.array_max(F.transform(part, lambda s: s["stop"])))
+        reached = F.transform(ends, lambda _, i: F.coalesce(F.array_max(F.slice(ends, F.lit(1), i)), F.lit(0)))
+        last = F.coalesce(F.array_max(ends), F.lit(0))
+        return F.concat(F.array_join(F.zip_with(parts, reached, cut), ""), F.substring(text, last + 1, F.char_length(text)))
 
-    return F.aggregate(spans, start, step, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.char_length(text))))
+    return F.get(F.transform(F.array(_parts(spans)), whole), 0)
 
 
 def redact_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

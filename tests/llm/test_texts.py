@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
 import pytest
 from corpus import WORDS, documents, prose
+from pyspark.sql import functions as F
 
-from lexspark.llm import decontamination, near_duplicates, quality, repeats, secret_scan
+from lexspark.llm import decontamination, near_duplicates, quality, redaction, repeats, secret_scan
 
 SPACES = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -160,6 +162,47 @@ def test_redaction(spark):
     assert got[1] == "x [secret]' y token:abc" and got[3] == "😀 key [secret] and [secret]; [secret]" and got[4] is None and got[5] == SECRETS[4][2]
 
 
+def test_many_secrets_in_one_text(spark):
+    # Invented secrets, about two million characters.
+    df = spark.createDataFrame([("".join(f"é {i} token: abcdef{i} |" for i in range(50_000)),)], "text string")
+    assert secret_scan.redact_documents(df).first()["text"] == "".join(f"é {i} [secret] |" for i in range(50_000))
+
+
+def test_spans_that_overlap_share_a_mark(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "PART", 3)
+    text, rows = "".join(chr(97 + i % 26) for i in range(200)) + "é😀", []
+    for seed in range(30):
+        pick = random.Random(seed)
+        starts = sorted(pick.randrange(200) for _ in range(pick.randrange(25)))
+        rows.append((seed, text, [(a, min(202, a + pick.randrange(1, 20))) for a in starts]))
+    df = spark.createDataFrame(rows, f"seed int, text string, spans {secret_scan.SPANS}")
+    got = {r["seed"]: r["out"] for r in df.select("seed", secret_scan.redact(F.col("text"), F.col("spans"), "#").alias("out")).collect()}
+    for seed, text, spans in rows:
+        at, out = 0, ""
+        for start, stop in spans:
+            out += text[at:start] + "#" if start >= at else ""
+            at = max(at, stop)
+        assert got[seed] == out + text[at:]
+
+
+def test_assigned_secrets_are_marked(spark):
+    # Invented credentials, and texts that only look like some.
+    texts = {
+        "access_TOKEN = 'abc$1234' end": ("access_TOKEN = '[SECRET]' end", 1),
+        'x password": "hunter2hunter2", api-key:\n12345678': ('x password": "[SECRET]", api-key:\n[SECRET]', 2),
+        "secret: password passwd=1234567 token=abcdefgh": ("secret: password passwd=1234567 token=abcdefgh", 0),
+        "token=password=abc12345": ("token=[SECRET]", 1),
+        "secret:token:1 apikey==éééééé7": ("secret:token:1 apikey=[SECRET]", 1),
+        None: (None, 0),
+        "": ("", 0),
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    once = redaction.redact_assigned(df)
+    assert [(r["text"], r["secrets"]) for r in once.orderBy("doc_id").collect()] == list(texts.values())
+    assert redaction.redact_assigned(once).agg({"secrets": "sum"}).first()[0] == 0
+    assert redaction.redact_assigned(df, "$0\\").filter("doc_id = 3").first()["text"] == "token=$0\\"
+
+
 @pytest.mark.parametrize("job", [quality.judge, near_duplicates.near_duplicates, repeats.remove_repeats, secret_scan.redact_documents, lambda d: decontamination.find_benchmark_passages(d, d.select(d.doc_id.alias("item_id"), "text"))])
 def test_no_rows(no_docs, job):
     assert job(no_docs).count() == 0
