@@ -4,14 +4,16 @@ Every record is a gzip member of its own.  A reading task gets a range of a
 file, looks for the gzip magic number, and takes a place for a record's start
 only if the member there unpacks to a WARC header.  It owns the records that
 start in its range and reads the last one to its end, so ranges may be cut
-anywhere.
+anywhere.  Behind each record must come another one or the end of the file;
+anything else is damage and an error, never a record less.
 
-Files are opened by ``pyarrow.fs``, so folders may lie in any store that it
-supports and all executors reach.
+Files are listed by Spark and opened by ``pyarrow.fs``, so folders may lie in any
+store that both support and all executors reach.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import uuid
 import zlib
@@ -32,7 +34,11 @@ READ_BYTES = 1 << 20
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
+    """The store of a path in any of Spark's forms, and the path in it."""
+    scheme, found, rest = path.partition(":/")
+    if not found or scheme == "file":
+        return fs.LocalFileSystem(), f"/{rest.lstrip('/')}" if found else path
+    return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:/{rest}")
 
 
 def record(page_id: int | None, url: str | None, digest: str, size: int, refers_to: int | None, payload: bytes) -> bytes:
@@ -85,7 +91,7 @@ def write_warc(pages: DataFrame, folder: str, least: int = LEAST_REVISIT_BYTES)
     rows.mapInArrow(_write(folder), "name string, bytes long").write.parquet(f"{folder}/files")
 
 
-_RECORD = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
+_RECORD = pa.schema([("record_id", pa.string()), ("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
 
 
 class _Window:
@@ -132,40 +138,67 @@ def _member(window: _Window, whole: bool) -> tuple[bytes, int] | None:
 def members(file: pa.NativeFile, start: int, stop: int) -> Iterator[bytes]:
     """The records that start at ``start`` or later and before ``stop``."""
     window = _Window(file, start)
-    while window.at < stop:
-        at = window.data.find(MAGIC)
-        if at < 0:
-            window.drop(max(0, len(window.data) - len(MAGIC) + 1))
-            if not window.more():
+    # From the file's start on, and behind each record, the next one must follow at once.
+    due = start == 0
+    while window.at < stop or due:
+        if due:
+            if not window.data and not window.more():
                 return
-            continue
-        window.drop(at)
-        if window.at >= stop:
-            return
-        found = _member(window, whole=False) and _member(window, whole=True)
-        if found:
-            yield found[0]
-        window.drop(found[1] if found else 1)
+            if not _member(window, whole=False):
+                raise ValueError(f"no WARC record begins at byte {window.at}, where one is due")
+            if window.at >= stop:
+                return
+        else:
+            at = window.data.find(MAGIC)
+            if at < 0:
+                window.drop(max(0, len(window.data) - len(MAGIC) + 1))
+                if not window.more():
+                    return
+                continue
+            window.drop(at)
+            if window.at >= stop:
+                return
+            if not _member(window, whole=False):
+                window.drop(1)
+                continue
+        found = _member(window, whole=True)
+        if not found:
+            raise ValueError(f"the WARC record at byte {window.at} is damaged or cut off")
+        yield found[0]
+        window.drop(found[1])
+        due = True
 
 
-def parse(data: bytes, with_payload: bool) -> dict:
-    head, _, body = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    number = lambda name: int(fields[name][10:-1]) if len(fields.get(name, "")) > 11 else None
-    payload = body[: int(fields["Content-Length"])]
-    kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    size = int(fields["X-Payload-Length"])
-    if kind == "response" and (hashlib.sha1(payload).hexdigest() != digest or len(payload) != size):
-        raise ValueError(f"record {fields['WARC-Record-ID']} doesn't match its digest")
-    return {"page_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "payload_bytes": size, "payload_digest": digest, "record_type": kind, "refers_to": number("WARC-Refers-To"), "payload": payload if with_payload else None}
+PAGE = "<urn:page:"
 
 
-def _read(folder: str, with_payload: bool):
+def parse(data: bytes, with_payload: bool) -> dict:
+    """One record.  Of an HTTP response the payload is what follows its headers, as it was sent."""
+    head, _, body = data.partition(b"\r\n\r\n")
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    record_id, refers_to = fields.get("warc-record-id"), fields.get("warc-refers-to")
+    number = lambda name: int(name[len(PAGE) : -1]) if name and name.startswith(PAGE) and len(name) > len(PAGE) + 1 else None
+    payload, digest = body[: int(fields["content-length"])], fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    kind, http = fields["warc-type"], fields.get("content-type", "").startswith("application/http")
+    if http:
+        payload = payload.partition(b"\r\n\r\n")[2]
+    if len(digest) == 32:
+        digest = base64.b32decode(digest.upper()).hex()
+    own = hashlib.sha1(payload).hexdigest()
+    size = int(fields.get("x-payload-length", len(payload)))
+    # Of HTTP responses the digest may be that of the decoded payload.
+    if kind == "response" and not http and (digest not in ("", own) or len(payload) != size):
+        raise ValueError(f"record {record_id} doesn't match its digest")
+    return {"record_id": record_id, "page_id": number(record_id), "url": fields.get("warc-target-uri"), "payload_bytes": size, "payload_digest": digest or own, "record_type": kind, "refers_to": number(refers_to), "payload": payload if with_payload else None}
+
+
+def _read(with_payload: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open(folder)
         for batch in batches:
             for r in batch.to_pylist():
-                with store.open_input_file(f"{root}/{r['name']}") as file:
+                store, path = _open(r["path"])
+                with store.open_input_file(path) as file:
                     rows, size = [], 0
                     for data in members(file, r["start"], r["stop"]):
                         rows.append(parse(data, with_payload))
@@ -178,17 +211,35 @@ def _read(folder: str, with_payload: bool):
     return run
 
 
-def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES, with_payload: bool = True) -> DataFrame:
-    """The records of a folder's archives: page_id, url, payload_bytes, payload_digest, record_type, refers_to, payload (null without ``with_payload``)."""
-    files = spark.read.parquet(f"{folder}/files")
+def _read_ranges(files: DataFrame, split_bytes: int, with_payload: bool) -> DataFrame:
+    """The records of ``files`` (path, bytes)."""
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(split_bytes).cast("long")))
-    ranges = files.select("name", starts.alias("start")).withColumn("stop", F.col("start") + split_bytes)
+    ranges = files.filter("bytes > 0").select("path", starts.alias("start")).withColumn("stop", F.col("start") + split_bytes)
     n = max(1, ranges.count())
-    return ranges.repartition(n, "name", "start").mapInArrow(_read(folder, with_payload), "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
+    columns = "record_id string, page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
+    return ranges.repartition(n, "path", "start").mapInArrow(_read(with_payload), columns)
+
+
+def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES, with_payload: bool = True) -> DataFrame:
+    """The records that ``write_warc`` wrote: record_id, page_id, url, payload_bytes, payload_digest, record_type, refers_to, payload.
+
+    ``payload`` is null without ``with_payload``.
+    """
+    files = spark.read.parquet(f"{folder}/files").select(F.concat(F.lit(f"{folder}/"), "name").alias("path"), "bytes")
+    return _read_ranges(files, split_bytes, with_payload)
+
+
+def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, with_payload: bool = True) -> DataFrame:
+    """The records of all archives (``*.warc.gz``, one gzip member a record) in a folder or glob, in the columns of ``read_warc``.
+
+    Numbers of pages are null where other writers chose the ids.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
+    return _read_ranges(files.select("path", F.col("length").alias("bytes")), split_bytes, with_payload)
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Write the archives of ``pages`` and list their records as read back."""
     path = scratch_path(spark, "warc")
     write_warc(spark.read.parquet(f"{folder}/pages.parquet"), path)
-    return read_warc(spark, path, with_payload=False).drop("payload", "url")
+    return read_warc(spark, path, with_payload=False).drop("payload", "url", "record_id")
