@@ -514,12 +514,16 @@ def publish_release(spark: SparkSession, folder: str, database: str = "dictionar
 
 
 def write_jdbc_tables(spark: SparkSession, folder: str, url: str | None = None, batch_size: int = 1000) -> DataFrame:
-    """Load both schemas over JDBC, parents first.  Without ``url``, an in-process Derby database is used."""
+    """Load both schemas over JDBC, parents first.
+
+    The database at ``url`` must have the schemas ``expression`` and ``kanji``, which keep the
+    tables apart.  Without ``url``, each goes to an in-process Derby database of its own.
+    """
     parts = []
     for schema, tables in all_tables(spark, folder).items():
         target = url or f"jdbc:derby:memory:lexspark_{schema}_{uuid.uuid4().hex[:8]};create=true"
         driver = "org.apache.derby.jdbc.EmbeddedDriver" if target.startswith("jdbc:derby:") else None
-        loaded = exports.write_jdbc(spark, tables, load_order(schema), target, batch_size, driver)
+        loaded = exports.write_jdbc(spark, tables, load_order(schema), target, batch_size, driver, schema if url else None)
         parts.append(loaded)
     # Load order continues across the two schemas.
     words_n = len(WORD_TABLE_ORDER)

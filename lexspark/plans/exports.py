@@ -260,14 +260,23 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database:
     return counts_of({name: spark.table(f"`{database}`.`{name}`") for name in order})
 
 
-def write_jdbc(spark: SparkSession, tables: dict[str, DataFrame], order: list[str], url: str, batch_size: int = 1000, driver: str | None = None) -> DataFrame:
-    """Bulk-load tables over JDBC in foreign-key order; returns (table_name, load_order, row_count) read back."""
+def jdbc_names(order: list[str], schema: str | None = None) -> dict[str, str]:
+    """The quoted database table of each table, in load order; within ``schema`` if one is given."""
+    return {name: f'"{schema}"."{name}"' if schema else f'"{name}"' for name in order}
+
+
+def write_jdbc(
+    spark: SparkSession, tables: dict[str, DataFrame], order: list[str], url: str, batch_size: int = 1000, driver: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """Bulk-load tables over JDBC in foreign-key order; returns (table_name, load_order, row_count) read back.
+
+    ``schema`` names a schema that the database has already.
+    """
     props = {"batchsize": str(batch_size)}
     if driver:
         props["driver"] = driver
     parts = []
-    for i, name in enumerate(order, start=1):
-        target = f'"{name}"'
+    for i, (name, target) in enumerate(jdbc_names(order, schema).items(), start=1):
         tables[name].write.jdbc(url, target, mode="errorifexists", properties=props)
         back = spark.read.jdbc(url, target, properties=props)
         parts.append(
@@ -291,6 +300,10 @@ def write_compressed(df: DataFrame, spec: Table, path: str, codec: str) -> DataF
 
 
 def write_clustered(df: DataFrame, keys: list[str], path: str) -> DataFrame:
-    """Range-partition on the keys and sort each file by them, so point lookups skip most row groups."""
-    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
+    """Range-partition on the keys and sort each file by them, so point lookups skip most row groups.
+
+    Text keys also get Bloom filters, with which a lookup skips files that lack its terms.
+    """
+    text = {f"parquet.bloom.filter.enabled#{c}": "true" for c, t in df.dtypes if c in keys and t == "string"}
+    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("errorifexists").options(**text).parquet(path)
     return df.sparkSession.read.parquet(path)

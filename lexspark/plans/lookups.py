@@ -209,7 +209,9 @@ def characters_with_radicals(cd: CharacterDictionary, requests: DataFrame) -> Da
     asked for many times is solved once.
     """
     sets = radical_sets(requests)
-    return sets.join(characters_matching_sets(cd, sets), "R").select("request_id", "id_character")
+    # One row per set, as long as the character list at most, so that a very frequent set can be spread over tasks.
+    solved = characters_matching_sets(cd, sets).groupBy("R").agg(F.collect_list("id_character").alias("found"))
+    return skew_aware_join(sets, solved, ["R"], "inner").select("request_id", F.explode("found").alias("id_character"))
 
 
 def radicals_of_character(cd: CharacterDictionary, terms: DataFrame) -> DataFrame:
@@ -244,9 +246,9 @@ def enrich_requests(requests: DataFrame, term_counts: DataFrame, set_counts: Dat
     """(request_id, kind, matches) for requests already free of repeated deliveries."""
     r = F.array_sort(F.array_distinct(F.filter(F.coalesce(F.col("radicals"), F.array().cast("array<string>")), lambda x: x.isNotNull())))
     base = requests.select("request_id", "kind", "term", r.alias("R"))
-    # One term can carry a large share of all requests: route frequent terms around the shuffle.
+    # One term or radical set can carry a large share of all requests: route frequent ones around the shuffle.
     by_term = skew_aware_join(base.filter(F.col("kind") != "radicals"), term_counts, ["kind", "term"], "left")
-    by_set = base.filter(F.col("kind") == "radicals").join(set_counts, "R", "left")
+    by_set = skew_aware_join(base.filter(F.col("kind") == "radicals"), set_counts, ["R"], "left")
     return by_term.select("request_id", "kind", "matches").unionByName(
         by_set.select("request_id", "kind", "matches")
     ).select("request_id", "kind", F.coalesce(F.col("matches"), F.lit(0)).cast("long").alias("matches"))

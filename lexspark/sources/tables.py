@@ -4,22 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLES = ("tag_dtd", "word_xml", "char_xml", "radical_map", "lookup_requests")
-
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw input table, ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-class RawInputs:
-    """The raw tables of one dataset folder, read lazily."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_TABLES:
-            return read_raw(self.spark, self.folder, name)
-        raise AttributeError(name)
