@@ -24,6 +24,7 @@ from .schemas import (
     CHARACTER_TABLES,
     CHARACTERS,
     DENSE_ID_TABLES,
+    JOIN_KEYS,
     WORD_TABLE_ORDER,
     WORD_TABLES,
     WORDS,
@@ -500,7 +501,7 @@ def reload_csv_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_word_tables(spark: SparkSession, folder: str, database: str = "expression", langs: str = DEFAULT_WORD_LANGS, mode: str = "overwrite") -> DataFrame:
     tables = _word_tables(spark, folder, langs)
-    return exports.publish_tables(spark, tables, database, load_order(WORDS), mode)
+    return exports.publish_tables(spark, tables, database, load_order(WORDS), mode, JOIN_KEYS)
 
 
 def publish_character_tables(spark: SparkSession, folder: str, database: str = "kanji", langs: str = DEFAULT_CHARACTER_LANGS, mode: str = "overwrite") -> DataFrame:

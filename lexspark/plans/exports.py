@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +27,9 @@ from ..session import scratch_path
 _NULL_MARK = "\u0001NULL\u0001"
 _CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Rows of the largest published table that go into one bucket.
+BUCKET_ROWS = 2_000_000
+
 
 def run_parallel(tasks, workers: int = 8) -> list:
     """Run independent Spark actions from a few driver threads (Spark schedules them concurrently)."""
@@ -211,8 +214,16 @@ def write_statements(statements: DataFrame, path: str) -> None:
 
 
 # ---------------------------------------------------------------------- catalog, JDBC, files
-def register_external(spark: SparkSession, database: str, name: str, path: str, mode: str = "overwrite") -> None:
-    """Point catalog table ``database.name`` at the Parquet folder ``path``.
+@dataclass(frozen=True)
+class Buckets:
+    """Rows dealt out by the hash of a join key; tables with as many buckets join by these keys without a shuffle."""
+
+    key: str
+    number: int
+
+
+def register_external(spark: SparkSession, database: str, name: str, path: str, mode: str = "overwrite", buckets: Buckets | None = None) -> None:
+    """Point catalog table ``database.name`` at the Parquet folder ``path``, which was written in ``buckets`` if given.
 
     With ``overwrite`` an earlier registration is replaced; only the catalog
     entry is dropped, the earlier folder is left in place (readers switch to
@@ -227,7 +238,29 @@ def register_external(spark: SparkSession, database: str, name: str, path: str,
         if kind == "MANAGED":
             raise ValueError(f"table {database}.{name} is a managed table; refusing to replace it")
         spark.sql(f"DROP TABLE {full}")
-    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+    if buckets is None:
+        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+        return
+    columns = ", ".join(f"`{c}` {t}" for c, t in spark.read.parquet(path).dtypes)
+    clustered = f"CLUSTERED BY (`{buckets.key}`) SORTED BY (`{buckets.key}`) INTO {buckets.number} BUCKETS"
+    spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet {clustered} LOCATION '{path.replace(chr(39), chr(92) + chr(39))}'")
+
+
+def write_buckets(df: DataFrame, database: str, path: str, buckets: Buckets) -> None:
+    """Write ``df`` to the new folder ``path`` with one sorted file per bucket.
+
+    Spark writes buckets only through the catalog, so the folder has a table of its own for that time.
+    """
+    passing = f"`{database}`.writing_{uuid.uuid4().hex[:12]}"
+    dealt = df.repartition(buckets.number, buckets.key).write.bucketBy(buckets.number, buckets.key).sortBy(buckets.key)
+    dealt.option("path", path).mode("errorifexists").saveAsTable(passing)
+    df.sparkSession.sql(f"DROP TABLE {passing}")
+
+
+def number_of_buckets(tables: dict[str, DataFrame], rows: int = BUCKET_ROWS) -> int:
+    """So many buckets that the largest table has about ``rows`` rows in each."""
+    largest = counts_of(tables).agg(F.max("row_count")).first()[0] or 0
+    return -(-largest // rows) or 1
 
 
 def database_location(spark: SparkSession, database: str) -> str:
@@ -235,14 +268,17 @@ def database_location(spark: SparkSession, database: str) -> str:
     return spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
 
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str, order: list[str], mode: str = "overwrite") -> DataFrame:
+def publish_tables(
+    spark: SparkSession, tables: dict[str, DataFrame], database: str, order: list[str], mode: str = "overwrite", join_keys: dict[str, str] | None = None
+) -> DataFrame:
     """Save tables into a catalog database (created if absent), parents first, then gather statistics.
 
     Every load writes a new version folder per table under the database
     location and then points the catalog table at it, so a rerun with
     ``overwrite`` replaces what readers see and never appends.  ``mode`` is
-    ``overwrite`` or ``errorifexists``.  Returns (table_name, row_count)
-    read back from the catalog.
+    ``overwrite`` or ``errorifexists``.  Tables named in ``join_keys`` are
+    written in equally many buckets by that column.  Returns (table_name,
+    row_count) read back from the catalog.
     """
     if mode not in ("overwrite", "errorifexists"):
         raise ValueError(f"unsupported mode {mode!r}")
@@ -252,10 +288,16 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database:
         if present:
             raise ValueError(f"tables already present in {database}: {', '.join(present)}")
     version = uuid.uuid4().hex[:12]
+    join_keys = join_keys or {}
+    number = number_of_buckets({n: tables[n] for n in join_keys}) if join_keys else 0
     for name in order:
         path = f"{root}/{name}/v-{version}"
-        tables[name].write.mode("errorifexists").parquet(path)
-        register_external(spark, database, name, path, mode)
+        buckets = Buckets(join_keys[name], number) if name in join_keys else None
+        if buckets:
+            write_buckets(tables[name], database, path, buckets)
+        else:
+            tables[name].write.mode("errorifexists").parquet(path)
+        register_external(spark, database, name, path, mode, buckets)
         spark.sql(f"ANALYZE TABLE `{database}`.`{name}` COMPUTE STATISTICS")
     return counts_of({name: spark.table(f"`{database}`.`{name}`") for name in order})
 

@@ -241,6 +241,12 @@ CHARACTER_TABLES: dict[str, Table] = {
 
 CHARACTER_TABLE_ORDER = ("lang", "character", "radical", "character_radical", "on_yomi", "kun_yomi", "meaning")
 
+# The column by which each large word table is joined most: the entry's tables by entry, the sense's by sense.
+JOIN_KEYS = {
+    **{"entry": "id", "k_ele": "id_entry", "r_ele": "id_entry", "pri": "id_entry", "sense": "id", "r_ele_k_ele": "id_r_ele"},
+    **{name: "id_sense" for name in ("gloss", "sense_pos", "sense_misc", "sense_dial", "sense_field", "sense_xref", "sense_ant")},
+}
+
 # Tables whose ``id`` the normalize jobs generate as a gap-free sequence 1, 2, 3 ...
 DENSE_ID_TABLES = {
     WORDS: ("k_ele", "r_ele", "pri", "sense", "gloss", "sense_xref", "sense_ant"),

@@ -119,3 +119,20 @@ def test_dense_ids_need_no_renumbering(spark):
     for max_rows in (1, 4):
         fast = rows(exports.insert_statements(df, spec, max_rows, ids_are_dense=True))
         assert fast == rows(exports.insert_statements(df, spec, max_rows))
+
+
+def test_published_tables_join_without_a_shuffle(spark):
+    sense = spark.range(100).selectExpr("id", "id % 7 AS id_entry")
+    gloss = spark.range(300).selectExpr("id", "id % 100 AS id_sense", "'x' AS content")
+    for _ in range(2):
+        exports.publish_tables(spark, {"sense": sense, "gloss": gloss}, "bucketed", ["sense", "gloss"], join_keys={"sense": "id", "gloss": "id_sense"})
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spark.table("bucketed.gloss").join(spark.table("bucketed.sense").withColumnRenamed("id", "id_sense"), "id_sense")
+        assert joined.count() == 300
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert sorted(t.name for t in spark.catalog.listTables("bucketed")) == ["gloss", "sense"]
