@@ -6,8 +6,8 @@ benchmark item.  Suffixes are sorted by their next ``WINDOW`` words, and every
 suffix of every benchmark item is searched there by bisection.  Matches are
 extended to their full length word by word.
 
-The benchmark is a stated query set.  It is sent to the tasks in blocks of
-``BLOCK_ITEMS`` items at most, and every block meets every document.
+The benchmark is a stated query set, which the driver holds.  It is sent to the
+tasks in blocks of bounded size, and every block meets every document.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .staging import text_or_empty
@@ -24,10 +25,14 @@ from .words import NOT_ALPHANUMERIC, Words, slices, spread
 
 WINDOW = 10
 BLOCK_ITEMS = 10_000
+BLOCK_CHARS = 8 << 20
 SHARD_BYTES = 4 << 20
+MATCHES_AT_ONCE = 1 << 20
 
-MATCH = "array<struct<start:long,stop:long,item_id:long>>"
-_MATCH = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("item_id", pa.int64())]))
+HITS = "array<struct<start:long,stop:long>>"
+MATCHES = "array<struct<start:long,stop:long,item_id:long>>"
+_HITS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+_MATCHES = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("item_id", pa.int64())]))
 
 
 def _keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -59,13 +64,16 @@ class Suffixes:
         two = self.at[self.least > 1]
         self.pairs = np.unique(self.words[two] * np.uint64(3) + self.words[two + 1])
 
-    def search(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Place, length and item number of all matches in ``words``, which ends in ``window`` zeros."""
+    def search(self, words: np.ndarray, most: int = MATCHES_AT_ONCE) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Place, length and item number of all matches in ``words``, which ends in ``window`` zeros.
+
+        They come in parts, each from suffixes that occur about ``most`` times together.
+        """
         body = words[: len(words) - self.window]
         follow = body * np.uint64(3) + words[1 : len(body) + 1]
         starts = np.flatnonzero(np.isin(follow, self.pairs) | np.isin(body, self.begins[0]))
         if not len(starts):
-            return (np.empty(0, np.int64),) * 3
+            return
         keys = _keys(words, starts, self.window)
         order = np.argsort(keys, kind="stable")
         array, keys = starts[order], keys[order]
@@ -76,9 +84,20 @@ class Suffixes:
             low[use, i] = high[use, i] = self.words[self.at[use] + i]
         first = np.searchsorted(keys, low.view(keys.dtype).ravel(), "left")
         n = np.searchsorted(keys, high.view(keys.dtype).ravel(), "right") - first
-        at, query = array[spread(first, n)], np.repeat(np.arange(len(n)), n)
+        total = np.cumsum(n)
+        lo = 0
+        while lo < len(n):
+            hi = max(lo + 1, int(np.searchsorted(total, total[lo] - n[lo] + most, "right")))
+            yield self._extend(words, array[spread(first[lo:hi], n[lo:hi])], np.repeat(np.arange(lo, hi), n[lo:hi]))
+            lo = hi
+
+    def _extend(self, words: np.ndarray, at: np.ndarray, query: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Longest verbatim matches: both sides go on as long as their next words agree."""
+        # Where the words before agree as well, the match is the tail of one that begins earlier.
+        before = words[at - 1]
+        whole = (before == 0) | (before != self.words[self.at[query] - 1])
+        at, query = at[whole], query[whole]
         length = self.least[query].copy()
-        # Longest verbatim match: both sides go on as long as their next words agree.
         on = np.arange(len(at))
         while len(on):
             a, b = at[on] + length[on], self.at[query[on]] + length[on]
@@ -89,6 +108,21 @@ class Suffixes:
         return at, length, self.item[query]
 
 
+def _longest(found: np.ndarray) -> np.ndarray:
+    """Of the columns (document, item, place, length), the longest match of each document and item, the first of equally long ones."""
+    found = found[:, np.lexsort((found[2], -found[3], found[1], found[0]))]
+    new = np.ones(found.shape[1], bool)
+    new[1:] = (found[:2, 1:] != found[:2, :-1]).any(axis=0)
+    return found[:, new]
+
+
+def _lists(rows: np.ndarray, values: pa.Array, n: int, kind: pa.DataType) -> pa.Array:
+    """One list for each of ``n`` rows, of the values that belong to it."""
+    order = np.argsort(rows, kind="stable")
+    ends = np.searchsorted(rows[order], np.arange(n + 1))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values.take(pa.array(order))).cast(kind)
+
+
 def _search(suffixes: Suffixes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,70 +133,75 @@ def _search(suffixes: Suffixes):
                 words = np.zeros(int(n.sum()) + len(n) + suffixes.window, np.uint64)
                 first = found.first[:-1] + np.arange(len(n))
                 words[spread(first, n)] = found.hashes(lower=True)
-                at, length, item = suffixes.search(words)
-                doc = np.searchsorted(first, at, "right") - 1
-                order = np.lexsort((item, at, doc))
-                at, length, item, doc = at[order], length[order], item[order], doc[order]
-                # A match that only continues the one before, one word later, is part of it.
-                key = {}
-                keep = np.ones(len(at), bool)
-                for i, (d, k, a, e) in enumerate(zip(doc.tolist(), item.tolist(), at.tolist(), (at + length).tolist())):
-                    keep[i] = key.get((d, k, e)) is None
-                    key[(d, k, e)] = True
-                at, length, item, doc = at[keep], length[keep], item[keep], doc[keep]
-                start = at - first[doc]
-                spans = pa.StructArray.from_arrays([pa.array(start), pa.array(start + length), suffixes.ids.take(pa.array(item))], fields=list(_MATCH.value_type))
-                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(len(n) + 1)), pa.int32()), spans)
+                # How many matches begin, less those that end, at each word; earlier blocks of items have left theirs.
+                earlier, spans = (np.asarray(pc.list_parent_indices(rows.column("hits"))), pc.list_flatten(rows.column("hits")))
+                change = np.zeros(len(words) + 1, np.int64)
+                np.add.at(change, first[earlier] + np.asarray(spans.field("start")), 1)
+                np.add.at(change, first[earlier] + np.asarray(spans.field("stop")), -1)
+                best = np.empty((4, 0), np.int64)
+                for at, length, item in suffixes.search(words):
+                    change += np.bincount(at, minlength=len(change)) - np.bincount(at + length, minlength=len(change))
+                    doc = np.searchsorted(first, at, "right") - 1
+                    best = _longest(np.concatenate([best, np.stack([doc, item, at, length])], axis=1))
+                edges = np.diff((np.cumsum(change) > 0).astype(np.int8), prepend=0)
+                start, stop = np.flatnonzero(edges > 0), np.flatnonzero(edges < 0)
+                doc = np.searchsorted(first, start, "right") - 1
+                hits = pa.StructArray.from_arrays([pa.array(start - first[doc]), pa.array(stop - first[doc])], fields=list(_HITS.value_type))
+                doc_of, item, at, length = best
+                at = at - first[doc_of]
+                matches = pa.StructArray.from_arrays([pa.array(at), pa.array(at + length), suffixes.ids.take(pa.array(item))], fields=list(_MATCHES.value_type))
                 own = rows.column("matches")
-                if own.null_count < len(own):
-                    lists = pa.array([(a or []) + b for a, b in zip(own.to_pylist(), lists.to_pylist())], _MATCH)
-                out = [pa.array(n) if name == "n_words" else lists.cast(_MATCH) if name == "matches" else rows.column(name) for name in rows.schema.names]
-                yield pa.RecordBatch.from_arrays(out, names=rows.schema.names)
+                matches = pa.concat_arrays([pc.list_flatten(own).cast(_MATCHES.value_type), matches])
+                new = {
+                    "n_words": pa.array(n),
+                    "hits": _lists(doc, hits, len(n), _HITS),
+                    "matches": _lists(np.concatenate([np.asarray(pc.list_parent_indices(own)), doc_of]), matches, len(n), _MATCHES),
+                }
+                yield pa.RecordBatch.from_arrays([new.get(name, rows.column(name)) for name in rows.schema.names], names=rows.schema.names)
 
     return run
 
 
 def _blocks(benchmark: DataFrame, size: int) -> Iterator[tuple[list[int | None], list[str]]]:
-    """The items in blocks; the driver holds one block at a time."""
+    """The items in blocks of ``size`` items or ``BLOCK_CHARS`` characters, whichever comes first; a longer item stands alone."""
     ids: list[int | None] = []
     texts: list[str] = []
-    for r in benchmark.select("item_id", text_or_empty()).toLocalIterator():
-        ids.append(r[0])
-        texts.append(r[1])
-        if len(ids) == size:
+    chars = 0
+    for item_id, text in benchmark.select("item_id", text_or_empty()).toLocalIterator():
+        if ids and (len(ids) == size or chars + len(text) > BLOCK_CHARS):
             yield ids, texts
-            ids, texts = [], []
+            ids, texts, chars = [], [], 0
+        ids.append(item_id)
+        texts.append(text)
+        chars += len(text)
     yield ids, texts
 
 
-def _covered(spans: Column) -> Column:
-    """The number of places that are in any of the spans, which come by their start."""
-    start = F.struct(F.lit(0).cast("long").alias("stop"), F.lit(0).cast("long").alias("n"))
-
-    def step(acc: Column, s: Column) -> Column:
-        stop = F.greatest(acc["stop"], s["stop"])
-        return F.struct(stop.alias("stop"), (acc["n"] + stop - F.greatest(acc["stop"], F.least(s["start"], stop))).alias("n"))
-
-    return F.aggregate(spans, start, step, lambda acc: acc["n"])
-
-
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """All rows and columns of ``docs`` (text, others) with what they share with ``benchmark`` (item_id, text).
 
     Words are runs of letters A-Z in either case, digits and non-ASCII
     characters.  A passage counts if it has ``window`` words in a row of an
-    item, or all words of a shorter item.  Added: n_words; matches, an array of
-    (start, stop, item_id) in words, each as long as the texts agree; n_hit,
-    the words in any match; longest_match.  A null text has no words; items
-    without words match nothing.  Items without id match with a null item_id.
+    item, or all words of a shorter item.  Added: n_words; hits, an array of
+    (start, stop) in words of all passages, merged where they touch; matches,
+    an array of (start, stop, item_id) with the longest passage of each item;
+    n_hit, the words in any passage; longest_match.  So a document's result
+    is no longer than its text and the list of items, however often they occur.
+
+    A null text has no words; items without words match nothing.  Items
+    without id match with a null item_id.  Repeated items match alike.
     """
-    columns = [c for c in docs.columns if c not in ("n_words", "matches", "n_hit", "longest_match")]
-    own = docs.select(*(text_or_empty() if c == "text" else F.col(c) for c in columns), F.lit(None).cast("long").alias("n_words"), F.lit(None).cast(MATCH).alias("matches"))
+    added = {"n_words": "long", "hits": HITS, "matches": MATCHES}
+    columns = [c for c in docs.columns if c not in (*added, "n_hit", "longest_match")]
+    empty = {"n_words": F.lit(0), "hits": F.array(), "matches": F.array()}
+    own = docs.select(*(text_or_empty() if c == "text" else F.col(c) for c in columns), *(empty[c].cast(t).alias(c) for c, t in added.items()))
     schema = own.schema
     for ids, texts in _blocks(benchmark, block_items):
         own = own.mapInArrow(_search(Suffixes(ids, texts, window)), schema)
-    longest = F.coalesce(F.array_max(F.transform("matches", lambda m: m["stop"] - m["start"])), F.lit(0).cast("long"))
-    return own.withColumn("matches", F.array_sort("matches")).withColumn("n_hit", _covered(F.col("matches"))).withColumn("longest_match", longest)
+    none = F.lit(0).cast("long")
+    n_hit = F.aggregate("hits", none, lambda n, h: n + h["stop"] - h["start"])
+    longest = F.coalesce(F.array_max(F.transform("matches", lambda m: m["stop"] - m["start"])), none)
+    return own.withColumn("matches", F.array_sort("matches")).withColumn("n_hit", n_hit).withColumn("longest_match", longest)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

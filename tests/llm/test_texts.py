@@ -129,6 +129,24 @@ def test_benchmark_passages(spark, docs):
                             found.add(item)
             r = got[doc_id]
             assert (r["n_words"], r["n_hit"], {m["item_id"] for m in r["matches"]}) == (len(own), len(hit), found)
+            assert {i for h in r["hits"] for i in range(h["start"], h["stop"])} == hit
+
+
+@pytest.mark.parametrize("block", [7, 100])
+def test_frequent_benchmark_words(spark, block):
+    """Items of one word, and repeated items, give one match each, however often they occur."""
+    text = " ".join(f"w{i % 60} w{i % 50}" for i in range(20_000))
+    words = text.split()
+    passage = " ".join(words[100:130])
+    windows = {tuple(words[i : i + 10]) for i in range(100, 121)}
+    hit = {i for i, w in enumerate(words) if int(w[1:]) < 50} | {i + k for i in range(len(words)) if tuple(words[i : i + 10]) in windows for k in range(10)}
+    items = [*((i, f"W{i}") for i in range(50)), (50, passage), (51, passage)]
+    docs = spark.createDataFrame([(i, text) for i in range(4)], "doc_id long, text string")
+    found = decontamination.find_benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string"), block_items=block)
+    for r in found.collect():
+        longest = {m["item_id"]: m["stop"] - m["start"] for m in r["matches"]}
+        assert len(r["matches"]) == 52 and longest == {**dict.fromkeys(range(50), 1), 50: 30, 51: 30}
+        assert r["n_hit"] == len(hit)
 
 
 # Invented credentials in the form that the rules look for.
