@@ -2,6 +2,7 @@
 
 Each text gets two histograms: character classes (lower-case and other
 letters, capitals, digits, punctuation, symbols, space) and common words.  The
+common words of a language are found in its own documents, in any language.  The
 reference of a language is the mean share of each bin over all its documents
 that are long enough.  A document is rejected if the Jensen-Shannon distance
 (base 2, so 0 to 1) to its reference exceeds a limit in either histogram.
@@ -26,19 +27,12 @@ NOISE = 0.6
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 
-# Frequent function words of English, German, French, Spanish, Italian and Portuguese.
-COMMON_WORDS = tuple(
-    dict.fromkeys(
-        (
-            "the of and to in a is that it was for on are with as be at this have from or by not but which "
-            "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an "
-            "de la le et les des en un du une que est pour qui dans par plus pas au sur ne se "
-            "de la que el en y a los del se las por un para con no una su al lo como más "
-            "di che il per sono della non con "
-            "o do da em os não uma com"
-        ).split()
-    )
-)
+MARKS = ".,;:!?\"'()[]{}<>|-–—…«»„“”‘’¿¡。、"
+COMMON_WORDS = 24
+# So many frequent words of each language are counted exactly, from which the most common ones are taken.
+CANDIDATES = 64
+# The search for candidates misses no word that is more than about one in 5,000 words.
+TRACKED_WORDS = 20_000
 
 
 def _total(values: Column) -> Column:
@@ -64,41 +58,57 @@ def _with_text_columns(docs: DataFrame) -> DataFrame:
     )
 
 
-def _with_histograms(df: DataFrame) -> DataFrame:
-    """Add ``_classes`` (counts by class) and ``_common`` (an array of (bin, n), bin 0 for all other words)."""
+def _bare(word: Column) -> Column:
+    """A word in lower case, without the punctuation around it."""
+    return F.lower(F.btrim(word, F.lit(MARKS)))
+
+
+def _with_histograms(df: DataFrame, common_words: list[str]) -> DataFrame:
+    """Add ``_classes`` (counts by class) and ``_common`` (an array of (word, n) for the words in ``common_words``)."""
     capitals, digits, marks = (_matches(F.col("_text"), p) for p in ("[A-Z]", "[0-9]", r"""[.,;:!?'"()\-]"""))
     space = F.char_length("_text") - F.col("_word_chars")
-    found = F.transform(F.filter("_words", lambda w: w.isin(*COMMON_WORDS)), lambda w: F.array_position(F.lit(list(COMMON_WORDS)), w))
     return (
         df.withColumn("_few", F.array(capitals, digits, marks, F.col("_symbols"), space))
         .withColumn("_classes", F.concat(F.array(F.char_length("_text") - F.aggregate("_few", F.lit(0), lambda a, x: a + x)), F.col("_few")))
-        .withColumn("_found", F.sort_array(found))
-        .withColumn("_runs", F.filter(F.transform("_found", lambda b, i: F.when(b == F.coalesce(F.get("_found", i - 1), F.lit(0)), -1).otherwise(i)), lambda i: i >= 0))
-        .withColumn(
-            "_common",
-            F.concat(
-                F.array(F.struct(F.lit(0).cast("long").alias("bin"), (F.size("_words") - F.size("_found")).alias("n"))),
-                F.transform("_runs", lambda s, i: F.struct(F.get("_found", s).alias("bin"), (F.coalesce(F.get("_runs", i + 1), F.size("_found")) - s).alias("n"))),
-            ),
-        )
+        .withColumn("_found", F.sort_array(F.filter(F.transform("_words", _bare), lambda w: w.isin(common_words))))
+        .withColumn("_runs", F.filter(F.transform("_found", lambda w, i: F.when(w == F.coalesce(F.get("_found", i - 1), F.lit("")), -1).otherwise(i)), lambda i: i >= 0))
+        .withColumn("_common", F.transform("_runs", lambda s, i: F.struct(F.get("_found", s).alias("word"), (F.coalesce(F.get("_runs", i + 1), F.size("_found")) - s).alias("n"))))
         .drop("_few", "_found", "_runs")
     )
 
 
+def frequent_words(docs: DataFrame, n: int = CANDIDATES) -> DataFrame:
+    """(word): about the ``n`` most frequent words of each value of ``lang``."""
+    words = docs.select("lang", F.explode(F.split("text", f"{SPACE}+", -1)).alias("word")).select("lang", _bare(F.col("word")).alias("word")).filter("word != ''")
+    top = words.groupBy("lang").agg(F.call_function("approx_top_k", "word", F.lit(n), F.lit(TRACKED_WORDS)).alias("top"))
+    return top.select(F.explode("top.item").alias("word")).distinct()
+
+
 def language_references(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row for each value of ``lang``: the mean shares ``_class_shares`` and ``_word_shares`` over all its texts of ``min_words`` or more."""
-    own = _with_histograms(_with_text_columns(docs.select("lang", "text")))
-    classes = F.transform("_classes", lambda n, i: F.struct((-i - 1).cast("long").alias("bin"), (n / _some(F.char_length("_text"))).alias("share")))
-    common = F.transform("_common", lambda b: F.struct(b["bin"].alias("bin"), (b["n"] / _some(F.size("_words"))).alias("share")))
+    """One row for each value of ``lang``, from all its texts of ``min_words`` or more.
+
+    ``_class_shares`` are the mean shares of the character classes,
+    ``_top_words`` the most common words, and ``_word_shares`` the mean share
+    of all other words, then of each of these.
+    """
+    candidates = [r["word"] for r in frequent_words(docs).collect()]
+    own = _with_histograms(_with_text_columns(docs.select("lang", "text")), candidates)
+    classes = F.transform("_classes", lambda n, i: F.struct(i.alias("class"), F.lit(None).cast("string").alias("word"), (n / _some(F.char_length("_text"))).alias("share")))
+    common = F.transform("_common", lambda b: F.struct(F.lit(None).cast("int").alias("class"), b["word"].alias("word"), (b["n"] / _some(F.size("_words"))).alias("share")))
     # The outer form, and the filter after it, keep the optimizer from computing the histograms again in a filter of its own.
-    shares = own.select("lang", F.inline_outer(F.when(F.size("_words") >= min_words, F.concat(classes, common)))).filter("bin IS NOT NULL")
-    bins = shares.groupBy("lang", "bin").agg(F.sum("share").alias("share"))
-    n = F.aggregate(F.filter("all", lambda b: b["bin"] < 0), F.lit(0.0), lambda a, b: a + b["share"])
-    share = lambda k: F.aggregate(F.filter("all", lambda b: b["bin"] == k), F.lit(0.0), lambda a, b: a + b["share"]) / n
+    shares = own.select("lang", F.inline_outer(F.when(F.size("_words") >= min_words, F.concat(classes, common)))).filter("share IS NOT NULL")
+    bins = shares.groupBy("lang", "class", "word").agg(F.sum("share").alias("share"))
+    both = bins.groupBy("lang").agg(
+        F.sort_array(F.collect_list(F.when(F.col("class").isNotNull(), F.struct("class", "share")))).alias("classes"),
+        F.sort_array(F.collect_list(F.when(F.col("word").isNotNull(), F.struct("share", "word"))), asc=False).alias("words"),
+    )
+    # The shares of a text's classes add up to 1, so those of all texts add up to their number.
+    share = lambda b: b["share"] / F.col("n")
     return (
-        bins.groupBy("lang")
-        .agg(F.collect_list(F.struct("bin", "share")).alias("all"))
-        .select("lang", F.transform(F.sequence(F.lit(-1), F.lit(-6)), share).alias("_class_shares"), F.transform(F.sequence(F.lit(0), F.lit(len(COMMON_WORDS))), share).alias("_word_shares"))
+        both.withColumn("n", _total(F.col("classes.share")))
+        .withColumn("words", F.slice("words", 1, COMMON_WORDS))
+        .withColumn("shares", F.transform("words", share))
+        .select("lang", F.transform("classes", share).alias("_class_shares"), F.col("words.word").alias("_top_words"), F.concat(F.array(1 - _total(F.col("shares"))), "shares").alias("_word_shares"))
     )
 
 
@@ -124,11 +134,13 @@ def judge(docs: DataFrame, references: DataFrame | None = None) -> DataFrame:
     """
     columns = docs.columns
     references = staged(language_references(docs), "language-references") if references is None else references
+    # As many as the languages have; the driver makes them part of the plan.
+    common_words = [r[0] for r in references.select(F.explode("_top_words")).distinct().collect()]
     lines = F.filter(F.split("_text", "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     window = lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2))
     same = lambda p, i: (p["h"] == F.get("_sorted", i - 1)["h"]) | (p["h"] == F.get("_sorted", i + 1)["h"])
     df = (
-        _with_histograms(_with_text_columns(docs))
+        _with_histograms(_with_text_columns(docs), common_words)
         .withColumn("n_words", F.size("_words").cast("long"))
         .withColumn("_lines", lines)
         .withColumn("_windows", F.slice(F.transform("_words", window), F.lit(1), F.greatest(F.lit(0), F.size("_words") - 2)))
@@ -138,7 +150,10 @@ def judge(docs: DataFrame, references: DataFrame | None = None) -> DataFrame:
     )
     df = df.join(small_dimension(references.withColumnRenamed("lang", "_lang")), F.col("lang").eqNullSafe(F.col("_lang")), "left")
     classes = F.zip_with("_classes", "_class_shares", lambda n, q: F.struct((n / _some(F.char_length("_text"))).alias("p"), q.alias("q")))
-    common = F.transform("_common", lambda b: F.struct((b["n"] / _some(F.size("_words"))).alias("p"), F.get("_word_shares", b["bin"].cast("int")).alias("q")))
+    placed = F.transform("_common", lambda b: F.struct(F.array_position("_top_words", b["word"]).cast("int").alias("bin"), b["n"].alias("n")))
+    df = df.withColumn("_own", F.filter(placed, lambda b: b["bin"] > 0))
+    others = F.struct(F.lit(0).alias("bin"), (F.size("_words") - F.aggregate("_own", F.lit(0), lambda a, b: a + b["n"])).alias("n"))
+    common = F.transform(F.concat(F.array(others), "_own"), lambda b: F.struct((b["n"] / _some(F.size("_words"))).alias("p"), F.get("_word_shares", b["bin"]).alias("q")))
     noise = F.lit(NOISE) / F.sqrt(_some(F.col("n_words")))
     enough = F.col("n_words") >= MIN_WORDS
     added = {

@@ -39,6 +39,18 @@ def test_quality_rejects_text_unlike_its_language(spark):
     assert not any(got[i]["kept"] for i in (100, 101)) and got[100]["class_distance"] > got[2]["class_distance"]
 
 
+def test_common_words_of_any_language(spark):
+    """The common words come from the texts themselves, in either case and beside punctuation; the language here is made up."""
+    common = [f"k{a}" for a in "abcdefgh"]
+    text = lambda i, often: " ".join(f"{common[k % 8].upper()}," if k % 16 < 8 * often else f"word{'xyz'[k % 3]}{i}q{k}" for k in range(320))
+    rows = [*((i, text(i, 1), "xx") for i in range(30)), (30, text(30, 0), "xx"), (31, text(31, 2), "xx"), (32, None, "xx"), (33, "few words", "yy")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    top = {r["lang"]: r["_top_words"] for r in quality.language_references(docs).collect()}
+    assert top == {"xx": top["xx"]} and set(common) <= set(top["xx"][:8])
+    got = {r["doc_id"]: r["word_distance"] for r in quality.judge(docs).collect()}
+    assert max(got[i] for i in range(30)) < 0.1 < 0.3 < min(got[30], got[31]) and got[32] is None and got[33] is None
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_match_all_pairs(docs, size):
     sets = {}
