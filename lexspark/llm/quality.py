@@ -2,7 +2,7 @@
 
 Each text gets two histograms: character classes (lower-case and other
 letters, capitals, digits, punctuation, symbols, space) and common words.  The
-common words of a language are found in its own documents, in any language.  The
+common words of a language are found in its own documents and compared as they are written.  The
 reference of a language is the mean share of each bin over all its documents
 that are long enough.  A document is rejected if the Jensen-Shannon distance
 (base 2, so 0 to 1) to its reference exceeds a limit in either histogram.
@@ -27,7 +27,6 @@ NOISE = 0.6
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 
-MARKS = ".,;:!?\"'()[]{}<>|-–—…«»„“”‘’¿¡。、"
 COMMON_WORDS = 24
 # So many frequent words of each language are counted exactly, from which the most common ones are taken.
 CANDIDATES = 64
@@ -58,11 +57,6 @@ def _with_text_columns(docs: DataFrame) -> DataFrame:
     )
 
 
-def _bare(word: Column) -> Column:
-    """A word in lower case, without the punctuation around it."""
-    return F.lower(F.btrim(word, F.lit(MARKS)))
-
-
 def _with_histograms(df: DataFrame, common_words: list[str]) -> DataFrame:
     """Add ``_classes`` (counts by class) and ``_common`` (an array of (word, n) for the words in ``common_words``)."""
     capitals, digits, marks = (_matches(F.col("_text"), p) for p in ("[A-Z]", "[0-9]", r"""[.,;:!?'"()\-]"""))
@@ -70,7 +64,7 @@ def _with_histograms(df: DataFrame, common_words: list[str]) -> DataFrame:
     return (
         df.withColumn("_few", F.array(capitals, digits, marks, F.col("_symbols"), space))
         .withColumn("_classes", F.concat(F.array(F.char_length("_text") - F.aggregate("_few", F.lit(0), lambda a, x: a + x)), F.col("_few")))
-        .withColumn("_found", F.sort_array(F.filter(F.transform("_words", _bare), lambda w: w.isin(common_words))))
+        .withColumn("_found", F.sort_array(F.filter("_words", lambda w: w.isin(common_words))))
         .withColumn("_runs", F.filter(F.transform("_found", lambda w, i: F.when(w == F.coalesce(F.get("_found", i - 1), F.lit("")), -1).otherwise(i)), lambda i: i >= 0))
         .withColumn("_common", F.transform("_runs", lambda s, i: F.struct(F.get("_found", s).alias("word"), (F.coalesce(F.get("_runs", i + 1), F.size("_found")) - s).alias("n"))))
         .drop("_few", "_found", "_runs")
@@ -79,7 +73,7 @@ def _with_histograms(df: DataFrame, common_words: list[str]) -> DataFrame:
 
 def frequent_words(docs: DataFrame, n: int = CANDIDATES) -> DataFrame:
     """(word): about the ``n`` most frequent words of each value of ``lang``."""
-    words = docs.select("lang", F.explode(F.split("text", f"{SPACE}+", -1)).alias("word")).select("lang", _bare(F.col("word")).alias("word")).filter("word != ''")
+    words = docs.select("lang", F.explode(F.split("text", f"{SPACE}+", -1)).alias("word")).filter("word != ''")
     top = words.groupBy("lang").agg(F.call_function("approx_top_k", "word", F.lit(n), F.lit(TRACKED_WORDS)).alias("top"))
     return top.select(F.explode("top.item").alias("word")).distinct()
 
