@@ -101,3 +101,14 @@ def test_delivered_rows_are_numbered_in_file_order(spark, scratch):
 def test_documents_are_built_inside_their_record(spark):
     plan = WordDictionary(*word_frames(spark)).entry_documents()._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_xml") <= 1 and "Join" not in plan.split("Subquery")[0]
+
+
+def test_a_dictionary_looked_up_in_parts_finds_the_same_words(spark):
+    # Records and texts made up for the test.
+    names = ["ab", "abc", "b", "bc", "c", "cab", "𠀀b"]
+    records = [f"<entry><ent_seq>{i}</ent_seq><r_ele><reb>{n}</reb></r_ele></entry>" for i, n in enumerate(names, 1)]
+    wd = WordDictionary(*word_frames(spark, records)).materialize()
+    texts = spark.createDataFrame([(1, "abcab"), (2, "x𠀀bcb"), (3, ""), (4, "zz"), (5, "ccc")], "request_id long, context string")
+    expected = [("ab", 1, 1, 1), ("abc", 1, 1, 1), ("b", 1, 1, 1), ("c", 4, 2, 1), ("𠀀b", 1, 1, 1)]
+    for at_once in (1, 3, 100):
+        assert rows(search.text_vocabulary(wd, texts, at_once)) == expected
