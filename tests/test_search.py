@@ -112,3 +112,19 @@ def test_a_dictionary_looked_up_in_parts_finds_the_same_words(spark):
     expected = [("ab", 1, 1, 1), ("abc", 1, 1, 1), ("b", 1, 1, 1), ("c", 4, 2, 1), ("𠀀b", 1, 1, 1)]
     for at_once in (1, 3, 100):
         assert rows(search.text_vocabulary(wd, texts, at_once)) == expected
+
+
+def test_a_common_word_brings_few_entries_into_a_search_with_a_rare_one(spark):
+    # "a" stands in all 300 entries, "b" in 30 of them; the weights are made up for the test.
+    weights = [("a", i, 0.1 + i / 10_000) for i in range(300)] + [("b", i * 10, 2.0 + i / 100) for i in range(30)]
+    searches = spark.createDataFrame([(["a", "b"], "a"), (["a", "b"], "b"), (["a"], "a")], "asked array<string>, word string")
+    possible = search.possible_matches(searches, spark.createDataFrame(weights, "word string, id_entry long, weight double"), 5)
+    found = rows(possible)
+    for asked in (("a", "b"), ("a",)):
+        totals = {}
+        for word, entry, weight in weights:
+            if word in asked:
+                totals[entry] = totals.get(entry, 0) + weight
+        best = sorted(totals, key=lambda e: (-round(totals[e], 6), e))[:5]
+        candidates = {e for a, e in found if a == asked}
+        assert set(best) <= candidates and len(candidates) <= 35
