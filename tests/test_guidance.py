@@ -9,6 +9,7 @@ from helpers import rows
 from pyspark.sql import functions as F
 from samples import CHAR_RECORDS, WORD_RECORDS, char_frames, word_frames
 
+from lexspark import jobs
 from lexspark.operators import file_versions
 from lexspark.operators.sequence import positions
 from lexspark.plans import deliveries, guidance, lookup_index, release
@@ -135,3 +136,15 @@ def test_stores_keep_empty_tables(spark):
     file_versions.create({"none": spark.createDataFrame([], "a int"), "one": spark.createDataFrame([(1,)], "a int")}, root)
     tables = file_versions.read_version(spark, root, {"none": "a int", "one": "a int"})
     assert (tables["none"].count(), tables["one"].count()) == (0, 1)
+
+
+def test_suggestions_read_records_that_are_parsed_already(spark, scratch, capsys):
+    # Requests made up for the test: one reading that the dictionary lacks by one character.
+    for name, df in zip(("word_xml", "tag_dtd"), word_frames(spark)):
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    asked = spark.createDataFrame([(1, "reading", "あがろ"), (2, "reading", "あがる")], "request_id long, kind string, term string")
+    asked.write.parquet(f"{scratch}/lookup_requests.parquet")
+    found = jobs.reading_suggestions(spark, scratch)
+    found.explain(True)
+    assert "from_xml" not in capsys.readouterr().out
+    assert rows(found) == [("あがろ", 1, "あがる", 1), ("あがろ", 2, "アガル", 1)]
