@@ -29,6 +29,9 @@ from ..plans.characters import CharacterDictionary
 from ..plans.lookups import enrich_requests, match_count_tables, radical_set_counts, radical_sets
 from ..plans.words import WordDictionary
 
+# Bounds what a micro-batch keeps in memory, however many files have arrived.
+BATCH_BYTES = 512 * 1024 * 1024
+
 
 def stage_match_counts(wd: WordDictionary, cd: CharacterDictionary, path: str) -> DataFrame:
     """Write the term-based match-count table once and return it read back."""
@@ -47,14 +50,20 @@ def start_enrichment(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the streaming job reading the Parquet request files that ``source`` (a folder, or a glob of files or folders) names."""
+    """Start the streaming job reading the Parquet request files that ``source`` (a folder, or a glob of files or folders) names.
+
+    A micro-batch takes ``max_files_per_trigger`` files, or else as many as have ``BATCH_BYTES`` together.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     stream = reader.parquet(source)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        unique = batch.dropDuplicates(["request_id"]).persist()
+        # Only what the counts need: these rows are sorted and kept, and the text around a request is most of it.
+        unique = batch.select("request_id", "kind", "term", "radicals").dropDuplicates(["request_id"]).persist()
         enriched = enrich_requests(unique, term_counts, radical_set_counts(cd, radical_sets(unique)))
         enriched.write.mode("errorifexists").parquet(f"{output}/epoch={epoch_id}/attempt={uuid.uuid4().hex}")
         unique.unpersist()

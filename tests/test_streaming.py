@@ -81,3 +81,17 @@ def test_any_arrival_order_and_any_table_layout(spark, scratch, data_root):
     args = f"{scratch}/lookup_requests.parquet", source.schema, cd, counts, f"{scratch}/out", f"{scratch}/ckpt"
     stream.start_enrichment(spark, *args, max_files_per_trigger=1).awaitTermination()
     assert rows(stream.read_results(spark, f"{scratch}/out")) == want
+
+
+def test_many_files_are_taken_in_several_batches(spark, scratch, monkeypatch):
+    wd, cd = WordDictionary(*word_frames(spark)), CharacterDictionary(*char_frames(spark))
+    counts = stream.stage_match_counts(wd, cd, f"{scratch}/counts")
+    # Requests made up for the test; the first one comes again in the last file.
+    requests = [req(1, 10, "reading", "あがる"), req(2, 10, "gloss", "test"), req(1, 10, "reading", "あがる")]
+    for one in requests:
+        spark.createDataFrame([one], SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+    monkeypatch.setattr(stream, "BATCH_BYTES", 1)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    stream.start_enrichment(spark, f"{scratch}/source", schema, cd, counts, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    assert len(glob.glob(f"{scratch}/out/epoch=*")) == 3
+    assert rows(stream.read_results(spark, f"{scratch}/out")) == [(1, "reading", 1), (2, "gloss", 2)]
