@@ -12,6 +12,7 @@ around them, so a text that has one is encoded as a whole.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 
@@ -20,6 +21,9 @@ from .words import _BYTE_VALUES, range_hashes, spread
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TABLE_BITS = 21
 
+# One word with at most one white space before it: a carriage return in front stays a token of its own.
+_PLAIN = re.compile(r"(?!\r)\s?\S+").fullmatch
+
 
 def tokenizer_definition(path: str | None = None) -> str:
     """The tokenizer's JSON definition; by default the byte-level one in the folder ``TOKENIZER_DIR``."""
@@ -89,32 +93,39 @@ class PieceEncoder:
             self.slots[at[mine]] = numbers[todo[mine]]
             todo, at = todo[~mine], (at[~mine] + 1) & mask
 
-    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of distinct pieces, and how many each has.  Plain pieces share one call, joined by a carriage return."""
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct pieces, where those of each begin, and how many each has.
+
+        Plain pieces share one call, joined by a carriage return, whose id then marks the borders.
+        """
         texts = [p.decode("utf-8", "replace") for p in pieces]
-        plain = np.array([len(self.joint) == 1 and len(p.split()) == 1 and p[-1:] > " " and (p[0] > " " or p[1] > " ") and "\r" not in p for p in texts], bool)
-        parts: list[np.ndarray] = [np.empty(0, np.int32)] * len(texts)
-        for i in np.flatnonzero(~plain):
-            parts[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, np.int32)
-        which = np.flatnonzero(plain)
+        plain = np.array([_PLAIN(t) is not None for t in texts], bool) & (len(self.joint) == 1)
+        which, others = np.flatnonzero(plain), np.flatnonzero(~plain)
+        parts, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
         for at in range(0, len(which), 20_000):
-            some = which[at : at + 20_000]
-            joined = self.tokenizer.encode_batch_fast(["\r".join([texts[i] for i in some])], add_special_tokens=False)[0].ids
-            ids = np.array(joined, np.int32)
-            for i, part in zip(some, np.split(ids, np.flatnonzero(ids == self.joint[0]))):
-                parts[i] = part[1:] if i != some[0] else part
-        return np.concatenate(parts), np.array([len(p) for p in parts], np.int64)
+            joined = "\r".join([texts[i] for i in which[at : at + 20_000]])
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.int32)
+            border = ids == self.joint[0]
+            parts.append(ids[~border])
+            counts.append(np.diff(np.flatnonzero(border), prepend=-1, append=len(ids)) - 1)
+        for i in others:
+            parts.append(np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, np.int32))
+            counts.append(np.array([len(parts[-1])]))
+        stored, order = np.concatenate(counts), np.concatenate([which, others])
+        begin, lengths = np.empty_like(stored), np.empty_like(stored)
+        begin[order], lengths[order] = np.cumsum(stored) - stored, stored
+        return np.concatenate(parts), begin, lengths
 
     def learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
         raw = data.tobytes()
-        ids, lengths = self.encode_pieces([raw[s:e] for s, e in zip(starts.tolist(), ends.tolist())])
+        ids, begin, lengths = self.encode_pieces([raw[s:e] for s, e in zip(starts.tolist(), ends.tolist())])
         while self.used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while self.count + len(hashes) > len(self.begin):
             self.begin, self.length = (np.concatenate([x, np.zeros_like(x)]) for x in (self.begin, self.length))
         new = slice(self.count, self.count + len(hashes))
         self.ids[self.used : self.used + len(ids)] = ids
-        self.begin[new], self.length[new] = self.used + np.cumsum(lengths) - lengths, lengths
+        self.begin[new], self.length[new] = self.used + begin, lengths
         self.insert(hashes, np.arange(new.start, new.stop))
         self.used, self.count = self.used + len(ids), new.stop
 

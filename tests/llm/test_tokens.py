@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import cProfile
 import zlib
 
 import numpy as np
@@ -28,6 +29,15 @@ def test_special_tokens_in_texts_become_their_ids():
     assert [p.tolist() for p in np.split(ids, begin[1:-1])] == [ids_of(t).tolist() for t in texts]
 
 
+def test_new_pieces_cost_few_steps_each():
+    """Most texts hold many words that no earlier one has, so what Python does for each of them decides the time."""
+    pieces = [f" w{i:x}q".encode() for i in range(30_000)] + [b"\r\n", b" a\tb", b"  ", " \u3000é".encode()]
+    coder, profile = PieceEncoder(tokenizer_definition()), cProfile.Profile()
+    ids, *_, lengths = profile.runcall(coder.encode_pieces, pieces)
+    assert sum(entry.callcount for entry in profile.getstats()) < 5 * len(pieces)
+    assert lengths.tolist() == [len(ids_of(p.decode())) - 1 for p in pieces] and len(ids) == lengths.sum()
+
+
 @pytest.mark.parametrize("n", [1, 7, 8, 1000, 5001])
 def test_coder_round_trip_and_random_access(n):
     ids = np.random.default_rng(n).zipf(1.3, n) % 997
