@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexspark.functions.text import headword_label, reference_label, split_reference, sql_literal, tag_name
 from lexspark.operators.integrity import cascade_delete, check_domains, check_foreign_keys, check_keys
-from lexspark.operators.sequence import add_bases, dense_ids, plan_buckets
+from lexspark.operators.sequence import add_bases, cluster_by_bucket, dense_ids, plan_buckets
 from lexspark.schemas import CHARACTER_TABLES
 from lexspark.sources.xml_records import parse_xml
 
@@ -65,6 +65,13 @@ def test_dense_ids_are_ranks_whatever_the_partitioning(spark, keys, parts):
     assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
 
 
+def test_each_bucket_has_a_partition_of_its_own(spark):
+    df = spark.range(3, 903)
+    plan = plan_buckets(df, "id", rows_per_bucket=20)
+    sizes = [r["count"] for r in cluster_by_bucket(df, "id", plan).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == plan.buckets >= 45 and max(sizes) <= 20
+
+
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(sizes=st.lists(st.integers(min_value=0, max_value=5), min_size=1, max_size=40))
 def test_bases_are_running_counts(spark, sizes):
